@@ -68,22 +68,26 @@ def _tie_groups(
     order: Sequence[str],
     split: bool,
 ) -> DataFrame:
-    """Timed rows counted per (key, time, order columns[, input split])."""
+    """All rows counted per (key, time, order columns, input split), in one aggregation.
+
+    Timed rows are split by input partition only when ``split``; NULL-time rows always are, so
+    that expanding a count back into rows never exceeds one input split. Every later step
+    reads this one aggregate, so the input is scanned once and Spark reuses its shuffle.
+    """
+    part = F.spark_partition_id()
+    split_col = part if split else F.when(F.col(time).isNull(), part).otherwise(F.lit(-1))
     cols = [F.struct(*[F.col(c) for c in key]).alias(KEY), F.col(time).alias(T)]
-    cols += [F.col(c) for c in order]
-    grouping = [KEY, T, *order]
-    if split:
-        cols.append(F.spark_partition_id().alias(PART))
-        grouping.append(PART)
-    timed = df.where(F.col(time).isNotNull()).select(*cols)
-    return timed.groupBy(*grouping).agg(F.count(F.lit(1)).alias(N))
+    cols += [F.col(c) for c in order] + [split_col.alias(PART)]
+    grouping = [KEY, T, *order, PART]
+    return df.select(*cols).groupBy(*grouping).agg(F.count(F.lit(1)).alias(N))
+
+
+def _timed(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col(T).isNotNull())
 
 
 def _order_columns(order: Sequence[str], split: bool) -> list[Column]:
-    cols = [F.col(T).asc()] + [F.col(c).asc_nulls_last() for c in order]
-    if split:
-        cols.append(F.col(PART).asc())
-    return cols
+    return [F.col(T).asc()] + [F.col(c).asc_nulls_last() for c in order] + [F.col(PART).asc()]
 
 
 def _near_predecessors(
@@ -144,26 +148,17 @@ def _exact_predecessors(
     return g.where(F.col(PREV).isNotNull()).unionByName(first)
 
 
-def _null_time_groups(
-    df: DataFrame, key: Sequence[str], time: str, order: Sequence[str]
-) -> DataFrame:
-    """NULL-time rows counted per (key, order columns, input split).
+def _null_time_groups(groups: DataFrame, order: Sequence[str]) -> DataFrame:
+    """NULL-time groups of ``_tie_groups`` with ``_first`` and ``_key_max``.
 
     ``_first`` marks the group holding the key's first NULL-time row and ``_key_max`` is the
     key's latest non-NULL time (NULL when the key has no timed row).
     """
-    k = F.struct(*[F.col(c) for c in key]).alias(KEY)
-    nulls = (
-        df.where(F.col(time).isNull())
-        .select(k, *[F.col(c) for c in order], F.spark_partition_id().alias(PART))
-        .groupBy(KEY, *order, PART)
-        .agg(F.count(F.lit(1)).alias(N))
-    )
+    nulls = groups.where(F.col(T).isNull())
     first = Window.partitionBy(KEY).orderBy(*[F.col(c).asc_nulls_last() for c in order], PART)
     nulls = nulls.withColumn("_first", F.row_number().over(first) == 1)
     latest = (
-        df.where(F.col(time).isNotNull())
-        .select(k, F.col(time).alias(T))
+        _timed(groups)
         .join(nulls.select(KEY).distinct(), KEY, "left_semi")
         .groupBy(KEY)
         .agg(F.max(T).alias("_key_max"))
@@ -204,13 +199,14 @@ def dedup_events(
     if unknown:
         raise ValueError(f"columns neither key, time nor tie-break: {unknown}")
     groups = _tie_groups(df, key, time, extras, split=False)
+    timed = _timed(groups)
     near = _near_predecessors(
-        groups, micros_of(groups, df, time), extras, False, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(timed, df, time), extras, False, reach_seconds * MICROS, bucket_seconds
     )
     kept_timed = near.where(F.col(PREV).isNull()).select(
         *_unpack(key, time), *[F.col(c) for c in extras]
     )
-    nulls = _null_time_groups(df, key, time, extras)
+    nulls = _null_time_groups(groups, extras)
     kept_count = F.col(N) - F.when(F.col("_first") & F.col("_key_max").isNotNull(), 1).otherwise(0)
     kept_null = _expand(nulls, kept_count).select(
         *_unpack(key, time, F.lit(None).cast(df.schema[time].dataType)),
@@ -243,14 +239,13 @@ def previous_event_time(
     if extras:
         raise ValueError(f"previous_event_time takes only key and time columns, not {extras}")
     groups = _tie_groups(df, key, time, (), split=True)
-    exact = _exact_predecessors(
-        groups, micros_of(groups, df, time), (), True, bucket_seconds
-    )
+    timed = _timed(groups)
+    exact = _exact_predecessors(timed, micros_of(timed, df, time), (), True, bucket_seconds)
     rows = _expand(exact, F.col(N)).select(
         *_unpack(key, time),
         F.when(F.col("_i") == 1, F.col(PREV)).otherwise(F.col(T)).alias(prev_name),
     )
-    nulls = _null_time_groups(df, key, time, ())
+    nulls = _null_time_groups(groups, ())
     null_type = df.schema[time].dataType
     null_rows = _expand(nulls, F.col(N)).select(
         *_unpack(key, time, F.lit(None).cast(null_type)),
@@ -285,9 +280,9 @@ def near_duplicate_pairs(
     Columns: event_time, prev_event_time, the key columns, then time_diff_seconds; the
     caller projects what it needs. ``extra`` names key columns kept beyond the default.
     """
-    groups = _tie_groups(df, key, time, (), split=True)
+    timed = _timed(_tie_groups(df, key, time, (), split=True))
     near = _near_predecessors(
-        groups, micros_of(groups, df, time), (), True, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(timed, df, time), (), True, reach_seconds * MICROS, bucket_seconds
     )
     first = near.where(F.col(PREV).isNotNull()).select(
         *_unpack(key, time), F.col(PREV).alias("prev_" + time)
@@ -309,9 +304,9 @@ def count_near_pairs(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """One row, ``near_pairs``: how many rows ``near_duplicate_pairs`` would list."""
-    groups = _tie_groups(df, key, time, (), split=False)
+    timed = _timed(_tie_groups(df, key, time, (), split=False))
     near = _near_predecessors(
-        groups, micros_of(groups, df, time), (), False, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(timed, df, time), (), False, reach_seconds * MICROS, bucket_seconds
     )
     pairs = F.col(N) - 1 + F.when(F.col(PREV).isNotNull(), 1).otherwise(0)
     return near.agg(F.coalesce(F.sum(pairs), F.lit(0)).cast("long").alias("near_pairs"))
@@ -331,10 +326,10 @@ def near_pairs_across(
     Rows tied on key and time are ordered by ``rank`` (the source's position). Copies within
     one source are never across sources, so only each group's first row can qualify.
     """
-    groups = _tie_groups(df, key, time, [rank, source], split=False)
+    timed = _timed(_tie_groups(df, key, time, [rank, source], split=False))
     near = _near_predecessors(
-        groups,
-        micros_of(groups, df, time),
+        timed,
+        micros_of(timed, df, time),
         [rank, source],
         False,
         reach_seconds * MICROS,
