@@ -86,6 +86,17 @@ def _timed(groups: DataFrame) -> DataFrame:
     return groups.where(F.col(T).isNotNull())
 
 
+def _branch(groups: DataFrame, timed: bool) -> DataFrame:
+    """Timed or NULL-time groups, as a filter that refers to the aggregate's count.
+
+    A filter on the time alone would be pushed below the aggregation into the scan, giving
+    each branch its own scan; referring to ``_n`` keeps it above, so branches share one
+    aggregation and Spark reuses its shuffle.
+    """
+    side = F.col(T).isNotNull() if timed else F.col(T).isNull()
+    return groups.where(F.coalesce(F.when(side, F.col(N)), F.lit(0)) > 0)
+
+
 def _order_columns(order: Sequence[str], split: bool) -> list[Column]:
     return [F.col(T).asc()] + [F.col(c).asc_nulls_last() for c in order] + [F.col(PART).asc()]
 
@@ -125,6 +136,9 @@ def _near_predecessors(
     )
 
 
+NULL_BUCKET = 2**62
+
+
 def _exact_predecessors(
     groups: DataFrame,
     micros: Column,
@@ -132,34 +146,43 @@ def _exact_predecessors(
     split: bool,
     bucket_seconds: int,
 ) -> DataFrame:
-    """Adds the exact predecessor time of each group's first row, at any distance."""
-    g = groups.withColumn(BUCKET, _floor_div(micros, bucket_seconds * MICROS))
+    """Adds the exact predecessor time of each group's first row, at any distance.
+
+    NULL-time groups form one more bucket after all timed ones, so the first of them gets the
+    key's latest timed time from the per-bucket table and the others get NULL.
+    """
+    bucket = F.coalesce(_floor_div(micros, bucket_seconds * MICROS), F.lit(NULL_BUCKET))
+    g = groups.withColumn(BUCKET, bucket)
     w = Window.partitionBy(KEY, BUCKET).orderBy(*_order_columns(order, split))
-    g = g.withColumn(PREV, F.lag(T).over(w))
-    latest = g.groupBy(KEY, BUCKET).agg(F.max(T).alias("_bucket_max"))
+    g = g.withColumn(PREV, F.lag(T).over(w)).withColumn("_first_in_bucket", F.row_number().over(w) == 1)
+    # Latest time per (key, bucket), then per bucket the latest time of the key's previous
+    # non-empty bucket: a table with one row per (key, bucket), far smaller than the rows.
+    latest = groups.withColumn(BUCKET, bucket).groupBy(KEY, BUCKET).agg(F.max(T).alias("_bucket_max"))
     by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
     earlier = latest.select(KEY, BUCKET, F.lag("_bucket_max").over(by_bucket).alias("_earlier"))
-    first = (
-        g.where(F.col(PREV).isNull())
-        .join(earlier, [KEY, BUCKET], "left")
-        .withColumn(PREV, F.col("_earlier"))
-        .drop("_earlier")
-    )
-    return g.where(F.col(PREV).isNotNull()).unionByName(first)
+    # One left join for all rows keeps a single pass over the windowed rows (already
+    # partitioned by key and bucket); only the first row of a bucket takes `_earlier`.
+    joined = g.join(earlier, [KEY, BUCKET], "left")
+    prev = F.when(F.col("_first_in_bucket"), F.col("_earlier")).otherwise(F.col(PREV))
+    return joined.withColumn(PREV, prev).drop("_earlier", "_first_in_bucket")
 
 
 def _null_time_groups(groups: DataFrame, order: Sequence[str]) -> DataFrame:
     """NULL-time groups of ``_tie_groups`` with ``_first`` and ``_key_max``.
 
     ``_first`` marks the group holding the key's first NULL-time row and ``_key_max`` is the
-    key's latest non-NULL time (NULL when the key has no timed row).
+    key's latest non-NULL time (NULL when the key has no timed row). The keys with NULL-time
+    rows are joined (not semi-joined, which Spark would push into a new scan) to the timed
+    groups of the same aggregation.
     """
-    nulls = groups.where(F.col(T).isNull())
+    nulls = _branch(groups, timed=False)
     first = Window.partitionBy(KEY).orderBy(*[F.col(c).asc_nulls_last() for c in order], PART)
     nulls = nulls.withColumn("_first", F.row_number().over(first) == 1)
+    keys = nulls.select(KEY).distinct()
     latest = (
-        _timed(groups)
-        .join(nulls.select(KEY).distinct(), KEY, "left_semi")
+        _branch(groups, timed=True)
+        .select(KEY, T)
+        .join(keys, KEY)
         .groupBy(KEY)
         .agg(F.max(T).alias("_key_max"))
     )
@@ -199,7 +222,7 @@ def dedup_events(
     if unknown:
         raise ValueError(f"columns neither key, time nor tie-break: {unknown}")
     groups = _tie_groups(df, key, time, extras, split=False)
-    timed = _timed(groups)
+    timed = _branch(groups, timed=True)
     near = _near_predecessors(
         timed, micros_of(timed, df, time), extras, False, reach_seconds * MICROS, bucket_seconds
     )
@@ -239,21 +262,12 @@ def previous_event_time(
     if extras:
         raise ValueError(f"previous_event_time takes only key and time columns, not {extras}")
     groups = _tie_groups(df, key, time, (), split=True)
-    timed = _timed(groups)
-    exact = _exact_predecessors(timed, micros_of(timed, df, time), (), True, bucket_seconds)
+    exact = _exact_predecessors(groups, micros_of(groups, df, time), (), True, bucket_seconds)
     rows = _expand(exact, F.col(N)).select(
         *_unpack(key, time),
         F.when(F.col("_i") == 1, F.col(PREV)).otherwise(F.col(T)).alias(prev_name),
     )
-    nulls = _null_time_groups(groups, ())
-    null_type = df.schema[time].dataType
-    null_rows = _expand(nulls, F.col(N)).select(
-        *_unpack(key, time, F.lit(None).cast(null_type)),
-        F.when(F.col("_first") & (F.col("_i") == 1), F.col("_key_max"))
-        .otherwise(F.lit(None).cast(null_type))
-        .alias(prev_name),
-    )
-    return rows.unionByName(null_rows).select(*df.columns, prev_name)
+    return rows.select(*df.columns, prev_name)
 
 
 def with_gap_seconds(
