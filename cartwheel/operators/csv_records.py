@@ -46,7 +46,9 @@ def _prefix_before(
         Window.unboundedPreceding, -1
     )
     within = df.withColumn("_within", agg(value).over(earlier_lines))
-    joined = within.join(offsets, ["file_name", "_blk"], "left")
+    # The windowed lines are already partitioned by (file_name, _blk), so a sort-merge join
+    # moves only the small offsets table and leaves the lines where they are.
+    joined = within.join(offsets.hint("merge"), ["file_name", "_blk"], "left")
     if how == "sum":
         combined = F.coalesce(F.col("_blk_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
     else:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import csv_records
+from cartwheel.plans import ingest
 from cartwheel.sources import tables
 from tests.conftest import data_dir
 
@@ -89,3 +90,16 @@ def test_header_binding_by_name(spark):
     errors = csv_records.field_errors(bound, ["a", "b"]).collect()
     assert [(r["file_name"], r["line_no"], r["column_name"]) for r in errors] == [("n.csv", 2, None)]
     assert bound.where(F.col("file_name") == "m.csv").count() == 2
+
+
+def test_records_of_lines_filtered_by_their_own_records(spark):
+    # Lines filtered by a result computed from their own records, then parsed again: the
+    # nested plan must give the same records as parsing the lines directly.
+    lines = tables.read_table(spark, data_dir("sf0.01"), "csv_lines").select("file_name", "line_no", "line")
+    csv_only = lines.where(F.col("file_name").rlike(r"^[^/]*\.csv$"))
+    bad = ingest.invalid_values(csv_only).select("file_name").distinct()
+    kept = csv_only.join(bad, "file_name", "left_anti")
+    nested = csv_records.data_records(csv_records.records(kept)).groupBy("file_name").count()
+    direct = csv_records.data_records(csv_records.records(kept.checkpoint())).groupBy("file_name").count()
+    assert sorted(nested.collect()) == sorted(direct.collect())
+    assert nested.count() == 3
