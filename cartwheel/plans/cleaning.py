@@ -132,6 +132,47 @@ def late_rows_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_rows_by_month(tagged, start, end)
 
 
+def utc_day(ts):
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, events of each type after repeat removal (NULL sessions form one row).
+
+    Repeats inflate views and carts; this shows what each session really did. The grouping is
+    an aggregation, so the crawler's single huge session is combined on the map side.
+    """
+    kept = repeats.dedup_events(tables.month_events(spark, folder))
+    t = F.col("event_type")
+    return kept.groupBy("user_session").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(t == "view").alias("views"),
+        F.count_if(t == "cart").alias("carts"),
+        F.count_if(t == "remove_from_cart").alias("removals"),
+        F.count_if(t == "purchase").alias("purchases"),
+    )
+
+
+def repeats_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rows kept and rows removed per UTC day of event_time, over all months together.
+
+    Days with many removed rows point at bursts of repeats (a crawler, a re-sent export).
+    NULL-time rows are counted under a NULL day.
+    """
+    events = tables.month_events(spark, folder)
+    rows = events.groupBy(utc_day(F.col(TIME)).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    kept = repeats.dedup_events(events).groupBy(utc_day(F.col(TIME)).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows_kept")
+    )
+    return rows.join(kept, rows["day"].eqNullSafe(kept["day"]), "left").select(
+        rows["day"],
+        "rows",
+        F.coalesce(F.col("rows_kept"), F.lit(0)).alias("rows_kept"),
+        (F.col("rows") - F.coalesce(F.col("rows_kept"), F.lit(0))).alias("rows_removed"),
+    )
+
+
 # Reference SQL (DuckDB dialect, stored tables registered as views under their names). Each
 # states what the query above it returns through a plain window or join, independent of the
 # bucketed plan used on Spark, and serves as a check of it.
@@ -280,3 +321,21 @@ LATE_ROWS_BY_MONTH_SQL = " UNION ALL ".join(
 FROM {m}"""
     for m in MONTH_TABLES
 )
+
+SESSION_FUNNEL_SQL = _WITH_PREV + """,
+d AS (SELECT * FROM p WHERE prev_event_time IS NULL OR event_time - prev_event_time > INTERVAL 1 SECOND)
+SELECT user_session, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+       COUNT(*) FILTER (WHERE event_type = 'cart') AS carts,
+       COUNT(*) FILTER (WHERE event_type = 'remove_from_cart') AS removals,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM d GROUP BY user_session
+"""
+
+REPEATS_BY_DAY_SQL = _WITH_PREV + """,
+r AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS rows FROM u GROUP BY 1),
+k AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS rows_kept FROM p
+      WHERE prev_event_time IS NULL OR event_time - prev_event_time > INTERVAL 1 SECOND GROUP BY 1)
+SELECT r.day, r.rows, COALESCE(k.rows_kept, 0) AS rows_kept, r.rows - COALESCE(k.rows_kept, 0) AS rows_removed
+FROM r LEFT JOIN k ON r.day IS NOT DISTINCT FROM k.day
+"""

@@ -23,6 +23,8 @@ CASES = [
     (cleaning.union_report, cleaning.UNION_REPORT_SQL),
     (cleaning.late_rows_by_month, cleaning.LATE_ROWS_BY_MONTH_SQL),
     (cleaning.dedup_enriched_events, enrichment.DEDUP_ENRICHED_EVENTS_SQL),
+    (cleaning.session_funnel, cleaning.SESSION_FUNNEL_SQL),
+    (cleaning.repeats_by_day, cleaning.REPEATS_BY_DAY_SQL),
     (enrichment.one_row_per_key, enrichment.ONE_ROW_PER_KEY_SQL),
     (enrichment.left_join_items, enrichment.LEFT_JOIN_ITEMS_SQL),
     (enrichment.match_rate, enrichment.MATCH_RATE_SQL),
