@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import items as item_ops
 from cartwheel.operators import repeats
 from cartwheel.plans import jobs
 from cartwheel.schema import EVENT_COLUMNS, MONTH_TABLES

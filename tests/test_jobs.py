@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import items, repeats
+from cartwheel.operators import items
 from cartwheel.plans import cleaning, jobs, scenarios
-from cartwheel.schema import EVENT_COLUMNS, EVENT_SCHEMA, MONTH_TABLES
+from cartwheel.schema import EVENT_SCHEMA, MONTH_TABLES
 from cartwheel.sources import catalog, jdbc, tables, workspace
 from cartwheel.sources.catalog import qualified
 from cartwheel.streaming import events as streams
