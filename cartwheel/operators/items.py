@@ -36,22 +36,47 @@ def one_row_per_key(
     )
 
 
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes of a value of each fixed-width type (wider types count as 16).
+_FIXED_WIDTH = {"byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8, "date": 4, "timestamp": 8}
+
+
+def payload_bytes(df: DataFrame) -> int:
+    """Exact bytes of the values of ``df``'s rows: strings by their UTF-8 length, other
+    columns by their fixed width, plus one byte per column for its NULL flag."""
+    widths = []
+    for f in df.schema.fields:
+        if f.dataType.typeName() == "string":
+            widths.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 1)
+        else:
+            widths.append(F.lit(_FIXED_WIDTH.get(f.dataType.typeName(), 16) + 1))
+    total = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    return int(df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0])
+
+
 def left_join_items(
     events: DataFrame,
     reduced_items: DataFrame,
     key: str = ITEM_KEY,
     attributes: Sequence[str] = ITEM_ATTRIBUTES,
     event_columns: Sequence[str] = EVENT_COLUMNS,
+    broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every event once, with the attributes of the item whose key equals its key.
 
     Plain equality: a NULL key never matches. ``reduced_items`` must hold one row per key
-    (``one_row_per_key``), which is what keeps the row count. Spark chooses the join: with
-    adaptive execution a small item side is broadcast after its size is measured at run time,
-    otherwise a sort-merge join whose skewed partitions (a hot product) are split.
+    (``one_row_per_key``), which is what keeps the row count.
+
+    The join strategy follows a measured size: the item side's exact payload is summed first,
+    and when it is at most ``broadcast_bytes`` it is broadcast, so the events are never
+    shuffled. Beyond that (or with ``broadcast_bytes=None``) Spark joins by sort-merge, and
+    adaptive execution splits a hot product's partition.
     """
     e = events.select(*event_columns).alias("e")
-    i = reduced_items.select(key, *attributes).alias("i")
+    i = reduced_items.select(key, *attributes)
+    if broadcast_bytes is not None and payload_bytes(i) <= broadcast_bytes:
+        i = F.broadcast(i)
+    i = i.alias("i")
     joined = e.join(i, F.col(f"e.{key}") == F.col(f"i.{key}"), "left")
     return joined.select(*[F.col(f"e.{c}") for c in event_columns], *[F.col(f"i.{a}") for a in attributes])
 

@@ -78,3 +78,17 @@ def test_enrichment_report_flags_missing_columns(spark):
     report = audits.enrichment_report(events, events.withColumn("category_id", F.lit(None).cast("long"))).first()
     assert report["missing_columns"] == ["category_code", "brand"]
     assert report["passed"] is False
+
+
+def test_join_strategy_follows_measured_size(spark):
+    from tests.conftest import data_dir
+    from cartwheel.sources import tables
+
+    folder = data_dir("sf0.01")
+    events, reduced = tables.month_events(spark, folder), items.one_row_per_key(tables.items(spark, folder))
+    small = items.left_join_items(events, reduced)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+    large = items.left_join_items(events, reduced, broadcast_bytes=0)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+    assert items.payload_bytes(reduced) > 0
