@@ -208,7 +208,7 @@ def load_items(
     if staged.failed:
         raise LoadError(staged.failed, spark.createDataFrame([], "table_name string"))
     rows = staged.read(spark).select(*ITEM_COLUMNS)
-    catalog.write_table(rows, target, "ignore")
+    catalog.publish(spark, rows, target)
     return _load_report(spark, lines, {f: (table, "loaded") for f in files}, database)
 
 
