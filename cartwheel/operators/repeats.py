@@ -157,7 +157,13 @@ def _exact_predecessors(
     g = g.withColumn(PREV, F.lag(T).over(w)).withColumn("_first_in_bucket", F.row_number().over(w) == 1)
     # Latest time per (key, bucket), then per bucket the latest time of the key's previous
     # non-empty bucket: a table with one row per (key, bucket), far smaller than the rows.
-    latest = groups.withColumn(BUCKET, bucket).groupBy(KEY, BUCKET).agg(F.max(T).alias("_bucket_max"))
+    # Referring to the count keeps this on top of the shared aggregation (Spark would
+    # otherwise drop that aggregation as redundant here and scan the input again).
+    latest = (
+        groups.withColumn(BUCKET, bucket)
+        .groupBy(KEY, BUCKET)
+        .agg(F.max(F.when(F.col(N) > 0, F.col(T))).alias("_bucket_max"))
+    )
     by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
     earlier = latest.select(KEY, BUCKET, F.lag("_bucket_max").over(by_bucket).alias("_earlier"))
     # One left join for all rows keeps a single pass over the windowed rows (already
