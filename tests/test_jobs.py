@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import items
+from cartwheel.operators import items, repeats
 from cartwheel.plans import cleaning, jobs, scenarios
 from cartwheel.schema import EVENT_SCHEMA, MONTH_TABLES
 from cartwheel.sources import catalog, jdbc, tables, workspace
@@ -184,3 +185,24 @@ def test_plans_stay_in_the_jvm(spark):
     text = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,1)]" in text
     assert "ReadSchema: struct<user_id:bigint>" in text
+
+
+def test_incremental_month_with_late_rows_and_null_times(spark):
+    base = datetime(2022, 12, 31, 23, 0, 0, tzinfo=timezone.utc)
+
+    def ev(key, seconds):
+        t = None if seconds is None else base + timedelta(seconds=seconds)
+        return (t, "view", key, Decimal("1.00"), 1, None)
+
+    old = [ev(1, 3000), ev(1, 3000.5), ev(2, 50), ev(3, 10), ev(3, None), ev(4, 3599.9)]
+    # A late row inside key 1's chain, a NULL-time row for a key whose timed rows are old, a
+    # second NULL-time row, and a row just past midnight chained to key 4's last old row.
+    new = [ev(1, 2999.8), ev(2, None), ev(3, None), ev(4, 3600.5), ev(5, 3700)]
+    db = workspace.fresh_database(spark)
+    catalog.write_table(spark.createDataFrame(old, EVENT_SCHEMA), qualified(db, "m1"))
+    catalog.write_table(spark.createDataFrame(new, EVENT_SCHEMA), qualified(db, "m2"))
+    jobs.start_incremental(spark, db, ["m1"])
+    report = jobs.append_month(spark, db, "m2").first()
+    expected = repeats.dedup_events(spark.createDataFrame(old + new, EVENT_SCHEMA))
+    assert same_rows(spark.table(qualified(db, "customers")), expected)
+    assert report["rows_before"] == 4
