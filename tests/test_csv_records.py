@@ -6,6 +6,8 @@ import csv
 import io
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel.operators import csv_records
@@ -103,3 +105,28 @@ def test_records_of_lines_filtered_by_their_own_records(spark):
     direct = csv_records.data_records(csv_records.records(kept.checkpoint())).groupBy("file_name").count()
     assert sorted(nested.collect()) == sorted(direct.collect())
     assert nested.count() == 3
+
+
+field_text = st.text(alphabet='ab ,"\n', max_size=6)
+
+
+def render(field: str) -> str:
+    needs_quotes = any(c in field for c in ',"\n') or field == ""
+    return '"' + field.replace('"', '""') + '"' if needs_quotes and field else field
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    records=st.lists(st.lists(field_text, min_size=1, max_size=4), min_size=1, max_size=8),
+    blanks=st.lists(st.booleans(), min_size=8, max_size=8),
+    block=st.sampled_from([1, 2, 5, 100]),
+)
+def test_random_text_matches_csv_module(spark, records, blanks, block):
+    text = ""
+    for i, rec in enumerate(records):
+        text += ",".join(render(f) for f in rec) + "\n"
+        if blanks[i]:
+            text += "\n"
+    lines = text.split("\n")[:-1]
+    files = {"r.csv": lines}
+    assert spark_records(spark, lines_df(spark, files), block) == sorted(python_records(files))
