@@ -206,3 +206,38 @@ def test_incremental_month_with_late_rows_and_null_times(spark):
     expected = repeats.dedup_events(spark.createDataFrame(old + new, EVENT_SCHEMA))
     assert same_rows(spark.table(qualified(db, "customers")), expected)
     assert report["rows_before"] == 4
+
+
+def test_stop_between_renames_is_repaired(spark, monkeypatch):
+    db = workspace.fresh_database(spark)
+    t = qualified(db, "t")
+    catalog.publish(spark, spark.range(3).toDF("x"), t)
+    real_rename = catalog.rename
+    calls = []
+
+    def stop_on_second(s, source, target):
+        calls.append((source, target))
+        if len(calls) == 2:
+            raise RuntimeError("stopped between the renames")
+        real_rename(s, source, target)
+
+    monkeypatch.setattr(catalog, "rename", stop_on_second)
+    with pytest.raises(RuntimeError):
+        catalog.publish(spark, spark.range(7).toDF("x"), t)
+    monkeypatch.setattr(catalog, "rename", real_rename)
+    assert not catalog.exists(spark, t) and catalog.exists(spark, t + "_old")
+    assert catalog.recover(spark, t)
+    assert spark.table(t).count() == 3
+    catalog.publish(spark, spark.range(7).toDF("x"), t)
+    assert spark.table(t).count() == 7 and not catalog.exists(spark, t + "_stage")
+
+
+def test_repeat_removal_reads_its_input_once(spark):
+    folder = data_dir("sf0.001")
+    for df in [cleaning.dedup_events(spark, folder), cleaning.previous_event_time(spark, folder)]:
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan
+        final = plan.split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 4, final
+        assert "ReusedExchange" in final
