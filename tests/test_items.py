@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartwheel.operators import audits, items
@@ -92,3 +94,35 @@ def test_join_strategy_follows_measured_size(spark):
     large = items.left_join_items(events, reduced, broadcast_bytes=0)
     assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
     assert items.payload_bytes(reduced) > 0
+
+
+item_rows = st.lists(
+    st.tuples(
+        st.sampled_from([None, 1, 2, 3]),
+        st.sampled_from([None, 10, 20]),
+        st.sampled_from([None, "a", "B", " a"]),
+        st.sampled_from([None, "x", "y"]),
+    ),
+    max_size=25,
+)
+
+
+def brute_force_choice(rows):
+    def rank(r):
+        return (
+            sum(v is None for v in r[1:]),
+            *[part for v in r[1:] for part in (v is None, v if v is not None else 0 if not isinstance(v, str) else "")],
+        )
+
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    return {min(group, key=lambda r: (rank(r), repr(r))) for group in by_key.values()}
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=item_rows)
+def test_one_row_per_key_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, ITEM_SCHEMA).repartition(3)
+    got = {tuple(r) for r in items.one_row_per_key(df).collect()}
+    assert got == brute_force_choice(rows)
