@@ -7,6 +7,7 @@ UTF-8 bytes, so no Python loop runs per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PIECE_BYTES = 4 << 20
+#: Texts are worked on in pieces whose arrays fit the processor's cache.
+PIECE_BYTES = 512 << 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Lower-cases A-Z and leaves every other byte alone.
@@ -106,13 +108,12 @@ class Words:
     def _hashes(self, step: int = 1 << 20) -> np.ndarray:
         """A word's hash: the polynomial of its bytes, taken from running sums over the data."""
         out, done = np.empty(len(self.starts), np.uint64), 0
-        powers = inverses = np.ones(1, np.uint64)
         while done < len(out):
             at = self.starts[done]
             until = max(done + 1, int(np.searchsorted(self.ends, at + step, "right")))
             size = int(self.ends[until - 1] - at)
-            if len(powers) <= size:
-                powers, inverses = (_powers(b, max(size, step)) for b in (BASE, pow(BASE, -1, 2**64)))
+            count = max(step, 1 << size.bit_length())
+            powers, inverses = _powers(BASE, count), _powers(pow(BASE, -1, 2**64), count)
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(VALUES[self.data[at : at + size]] * powers[:size], out=sums[1:])
             start, end = self.starts[done:until] - at, self.ends[done:until] - at
@@ -127,6 +128,7 @@ class Words:
         )
 
 
+@lru_cache(4)
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count + 1, base, np.uint64)
     factors[0] = 1
