@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartwheel.llm.arrow_text import pieces
 from cartwheel.sources.tables import read_table
@@ -31,7 +32,7 @@ from cartwheel.sources.workspace import scratch_path
 SEGMENT_TOKENS = 1 << 18
 RANK_STEP = 512
 MEMO_WORDS = 700_000
-SEGMENT = "shard int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, codes binary"
+SEGMENT = "shard int, ahead long, n_tokens long, doc_ids array<long>, lengths array<long>, codes binary"
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -96,27 +97,32 @@ class WordEncoder(dict):
     """Ids (as little-endian 32-bit bytes) of the words met so far.
 
     The vocabulary's splitter never joins characters across blanks or line ends, so a text's
-    ids are those of its words in a row. Words of ASCII letters go straight to the merge
-    model, which is what the splitter would hand it.
+    ids are those of its words in a row. It parts letters from the punctuation after them, so
+    those are looked up apart, and Latin letters go straight to the merge model.
     """
 
-    simple = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+    letters = re.compile(r"[a-zß-öø-ÿ]+")
+    word = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
     def __init__(self, path: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
-        parts = self.simple.fullmatch(word)
-        if parts:
-            ids = [t.id for part in parts.groups() if part for t in self.model.tokenize(part.lower())]
+        if self.letters.fullmatch(word):
+            plain = word if word.isascii() else self.as_bytes(word)[0][0]
+            ids = [t.id for t in self.model.tokenize(plain)]
+            coded = struct.pack(f"<{len(ids)}I", *ids)
+        elif parts := self.word.fullmatch(word):
+            coded = self[parts[1].lower()] + self[parts[2]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            coded = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) > MEMO_WORDS:
             self.clear()
             self[""] = b""
-        coded = np.array(ids, "<u4").tobytes()
         if len(word) < 64:
             self[word] = coded
         return coded
@@ -144,12 +150,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        shard, number = TaskContext.get().partitionId(), 0
+        shard, ahead = TaskContext.get().partitionId(), 0
         ids, lengths, parts, size = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
             codes = pack(np.frombuffer(b"".join(parts), "<u4"))
-            row = {"shard": shard, "segment": number, "n_tokens": size, "doc_ids": ids, "lengths": lengths, "codes": codes}
+            row = {"shard": shard, "ahead": ahead, "n_tokens": size, "doc_ids": ids, "lengths": lengths, "codes": codes}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in pieces(batches, "text"):
@@ -161,12 +167,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 size += lengths[-1]
                 if size >= SEGMENT_TOKENS:
                     yield flush()
-                    number, ids, lengths, parts, size = number + 1, [], [], [], 0
+                    ahead, ids, lengths, parts, size = ahead + size, [], [], [], 0
         if ids:
             yield flush()
 
     schema = pa.schema([
-        ("shard", pa.int32()), ("segment", pa.int32()), ("n_tokens", pa.int64()),
+        ("shard", pa.int32()), ("ahead", pa.int64()), ("n_tokens", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("codes", pa.binary()),
     ])
     (
@@ -179,21 +185,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The segments written to ``path``, with ``start``: how many ids lie before each."""
+    """The segments written to ``path``, with ``start``: how many ids lie before each.
+
+    Only the shards' totals are summed up and broadcast, one small row for each task that wrote.
+    """
     stored = spark.read.schema(SEGMENT).parquet(path)
-    earlier = (Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
-        "shard", F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(*earlier)), F.lit(0)).alias("ahead")
-    )
-    starts = stored.select("shard", "segment", "n_tokens").join(shards, "shard").select(
-        "shard",
-        "segment",
-        (
-            F.col("ahead")
-            + F.coalesce(F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("segment").rowsBetween(*earlier)), F.lit(0))
-        ).alias("start"),
+        "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before_shard")
     )
-    return stored.join(starts, ["shard", "segment"])
+    return stored.join(F.broadcast(shards), "shard").withColumn("start", F.col("before_shard") + F.col("ahead"))
 
 
 def token_documents(segments: DataFrame) -> DataFrame:
