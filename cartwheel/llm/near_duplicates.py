@@ -7,8 +7,10 @@ minhashes give 144 tables of six minhashes each, from 72 minhashes instead of 86
 documents of similarity 0.8 share a key with probability 0.9996, of 0.85 with 0.99998.
 
 Candidates are confirmed on their whole shingle sets. Only links that join groups matter for
-the result, so the documents that share a key are first compared with one of them, then those
-still in other groups with another one, and only what is left after that with each other.
+the result, so the documents that share a key are first compared with one of them. After that,
+the documents of a key that are still in several groups are compared with each other if they
+are few, and else with another one of them for each key, so that the work grows with the number
+of documents and not with the square of a group's size.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from cartwheel.sources.tables import read_table
 
 SUBKEYS = 12
 SUBKEY_MINHASHES = 3
+FEW_NODES = 16
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2 * SUBKEYS * SUBKEY_MINHASHES, 2), np.uint64) | np.uint64(1)
 
 
@@ -127,8 +130,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     )
     members = stored(_shared_keys(nodes), "members")
     links, groups = None, nodes.select("node", F.col("node").alias("group"))
-    for step in ("one each", "one per key", "all"):
-        pairs = stored(_open_pairs(members, groups, step), "pairs")
+    for candidates in (_first_pairs, _open_pairs):
+        pairs = stored(candidates(members, groups), "pairs")
         if pairs.isEmpty():
             break
         found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
@@ -162,16 +165,22 @@ def _shared_keys(nodes: DataFrame) -> DataFrame:
     return _repeated(pairs.select("node", F.xxhash64("x", "y").alias("key")))
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, step: str) -> DataFrame:
-    """Pairs of nodes that share a key but no group: those with a key's first node, or all."""
+def _first_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each node with the smallest node that it shares a key with."""
+    first = members.groupBy("key").agg(F.min("node").alias("a"))
+    return members.join(first, "key").groupBy("node").agg(F.min("a").alias("a")).filter("a < node").toDF("b", "a").select("a", "b")
+
+
+def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a key but no group."""
     own = members.join(groups, "node")
-    keys = own.groupBy("key").agg(F.min(F.struct("node", "group")).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
-    own = own.join(keys.filter("low < high").select("key", "first"), "key")
-    if step == "all":
-        other = own.select("key", F.col("node").alias("a"), F.col("group").alias("group_a"))
-        return own.join(other, "key").filter("a < node AND group_a != group").select("a", F.col("node").alias("b")).distinct()
-    pairs = own.filter("first.group != group").select(F.col("first.node").alias("a"), F.col("node").alias("b"))
-    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b") if step == "one each" else pairs.distinct()
+    pivot = F.min(F.struct(F.xxhash64("node", "key").alias("at"), "node", "group")).alias("pivot")
+    keys = own.groupBy("key").agg(pivot, F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    own = own.join(keys.filter("low < high").select("key", "pivot", "n"), "key")
+    few = own.filter(F.col("n") <= FEW_NODES).select("key", "node", "group")
+    pairs = few.join(few.toDF("key", "other", "other_group"), "key").filter("other < node AND other_group != group")
+    with_pivot = own.filter((F.col("n") > FEW_NODES) & (F.col("pivot.group") != F.col("group"))).select("pivot.node", "node")
+    return pairs.select("other", "node").union(with_pivot).toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
