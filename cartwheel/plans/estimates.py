@@ -1,10 +1,9 @@
 """Quick estimates before a full run: share of repeats to remove, and the match rate.
 
 ``removed_share`` samples whole keys (all rows of a sampled key, across every month, so chains
-over month ends stay intact) by a hash of the key, with a rate chosen so that about
-``target_rows`` rows are processed. Keys heavy enough to sway the estimate (a crawler session)
-are found in a small row sample and always taken in full; the rest are weighted by the
-inverse sampling rate. At small scale the rate reaches 1 and the estimate is exact.
+over month ends stay intact) by a hash of the key, the same fraction of them at every size.
+Keys heavy enough to sway the estimate (a crawler session) are found in a small row sample and
+always taken in full; the rest are weighted by the inverse of the fraction taken.
 
 ``match_rate`` needs no sample: it joins per-product event counts, not events, to the reduced
 catalogue, so one row per product crosses the join and the hottest product is weighted by its
@@ -20,45 +19,36 @@ from cartwheel.operators import audits, items, repeats
 from cartwheel.schema import EVENT_KEY, ITEM_KEY
 from cartwheel.sources import tables
 
-HASH_RANGE = 1_000_000
+HASH_RANGE = 1 << 40
 
 
 def removed_share(
     events: DataFrame,
-    target_rows: int = 2_000_000,
+    fraction: float = 0.25,
     heavy_share: float = 0.0005,
-    probe_rows: int = 200_000,
+    probe: float = 0.05,
     seed: int = 7,
 ) -> DataFrame:
-    """One row, ``removed_share``: estimated percentage of rows that repeat removal drops."""
-    total = events.count()
-    if total == 0:
-        return events.sparkSession.createDataFrame([(0.0,)], "removed_share double")
-    rate = min(1.0, target_rows / total)
-    key_hash = F.pmod(F.xxhash64(*[F.col(c) for c in EVENT_KEY]), F.lit(HASH_RANGE))
-    keyed = events.withColumn("_h", key_hash)
-    if rate >= 1.0:
-        chosen, weight = keyed, F.lit(1.0)
-    else:
-        probe = min(1.0, probe_rows / total)
-        threshold = max(2, int(heavy_share * total * probe))
-        # A key seen `threshold` times in the probe holds about `heavy_share` of all rows, so
-        # at most 1/heavy_share such keys exist: the list's size is bounded.
-        heavy = (
-            keyed.sample(fraction=probe, seed=seed)
-            .groupBy("_h")
-            .count()
-            .where(F.col("count") >= threshold)
-            .select("_h", F.lit(True).alias("_heavy"))
-        )
-        cut = int(rate * HASH_RANGE)
-        chosen = keyed.join(F.broadcast(heavy), "_h", "left").where(
-            F.col("_heavy").isNotNull() | (F.col("_h") < cut)
-        )
-        weight = F.when(F.col("_heavy").isNotNull(), F.lit(1.0)).otherwise(F.lit(1.0 / rate))
-        chosen = chosen.withColumn("_w", weight)
-    if rate >= 1.0:
-        chosen = chosen.withColumn("_w", weight)
+    """One row, ``removed_share``: estimated percentage of rows that repeat removal drops.
+
+    ``fraction`` of the keys is looked at; a fraction too small to select any is an error.
+    """
+    cut = round(fraction * HASH_RANGE)
+    if not 0 < cut <= HASH_RANGE:
+        raise ValueError(f"fraction {fraction} selects no keys or more than all")
+    keyed = events.withColumn("_h", F.pmod(F.xxhash64(*[F.col(c) for c in EVENT_KEY]), F.lit(HASH_RANGE)))
+    threshold = max(2, int(heavy_share * events.count() * probe))
+    # A key seen `threshold` times in the probe holds about `heavy_share` of all rows, so
+    # at most 1/heavy_share such keys exist: the list's size is bounded.
+    heavy = (
+        keyed.sample(fraction=probe, seed=seed)
+        .groupBy("_h")
+        .count()
+        .where(F.col("count") >= threshold)
+        .select("_h", F.lit(True).alias("_heavy"))
+    )
+    chosen = keyed.join(F.broadcast(heavy), "_h", "left").where(F.col("_heavy").isNotNull() | (F.col("_h") < cut))
+    chosen = chosen.withColumn("_w", F.when(F.col("_heavy").isNotNull(), F.lit(1.0)).otherwise(F.lit(HASH_RANGE / cut)))
     rows = chosen.groupBy("_w").agg(F.count(F.lit(1)).alias("_rows"))
     kept = repeats.dedup_events(chosen.drop("_h", "_heavy"), order=["_w"]).groupBy("_w").agg(
         F.count(F.lit(1)).alias("_kept")
