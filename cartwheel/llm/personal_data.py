@@ -166,9 +166,15 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _is(number: int) -> Callable[[Column], Column]:
+    """True for the kind with this number, null for others."""
+    return lambda kind: F.when(kind == number, True)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, and how much of each certain kind."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
     sure = F.filter("spans", lambda s: s["sure"])
-    counts = [F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, _is(k)))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_written(sure), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
