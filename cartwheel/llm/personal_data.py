@@ -44,6 +44,8 @@ GAZETTEER = (
 CONTEXT = 24
 #: A match that fails its kind's test needs so many digits to be voted on.
 LEAST_DIGITS = 9
+#: Matches of a text whose places are summed up together.
+BLOCK = 64
 
 
 def _luhn(digits: Column) -> Column:
@@ -63,28 +65,46 @@ def _certain(kind: str, span: Column) -> Column:
     }[kind]
 
 
-def _placed(number: int, kind: str) -> Callable[[Column, Column], Column]:
-    """Appends the next match, with its place and votes, to those placed so far."""
+def _sums_before(steps: Column) -> Column:
+    """The sum of all values before each value of an array.
 
-    def place(done: Column, p: Column) -> Column:
-        start = done["at"] + F.length(p["before"])
-        end = start + F.length(p["span"])
-        digits = F.length(F.regexp_replace(p["span"], "[^0-9]", ""))
+    An array can only be built by appending to a copy, so the sums are made in blocks: the copies
+    stay short, and a text with very many matches takes little more time per match than others.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.size(steps) - 1, F.lit(0)), F.lit(BLOCK)), lambda at: F.slice(steps, at + 1, F.lit(BLOCK)))
+    add = lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x))
+    own = lambda values: F.slice(F.aggregate(values, F.array(F.lit(0)), add), F.lit(1), F.size(values))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda done, x: done + x)
+    return F.flatten(F.zip_with(blocks, own(F.transform(blocks, total)), lambda block, base: F.transform(own(block), lambda x: x + base)))
+
+
+def _digits(span: Column) -> Column:
+    return F.length(F.regexp_replace(span, "[^0-9]", ""))
+
+
+def _worth(kind: str) -> Callable[[Column], Column]:
+    """Whether a match is certain, or long enough to be voted on."""
+    return lambda p: _certain(kind, p["span"]) | (_digits(p["span"]) >= LEAST_DIGITS)
+
+
+def _voted(number: int) -> Callable[[Column], Column]:
+    """A match with its place as a span with votes."""
+
+    def span(p: Column) -> Column:
         near = F.lower(F.right(p["before"], F.lit(CONTEXT)))
         joined = F.right(p["before"], F.lit(1)).rlike(r"[\p{L}\p{N}.]") | F.left(p["after"], F.lit(1)).rlike(r"[\p{L}\p{N}]")
-        span = F.struct(
+        start = p["at"] + F.length(p["before"])
+        return F.struct(
             F.lit(number).alias("kind"),
             start.alias("start"),
-            end.alias("end"),
-            _certain(kind, p["span"]).alias("sure"),
-            digits.between(10, 19).cast("int").alias("shape"),
+            (start + F.length(p["span"])).alias("end"),
+            _certain(KINDS[number], p["span"]).alias("sure"),
+            _digits(p["span"]).between(10, 19).cast("int").alias("shape"),
             near.rlike(r"\b(?:" + "|".join(GAZETTEER) + r")\b").cast("int").alias("word"),
             (~joined).cast("int").alias("edge"),
         )
-        worth = _certain(kind, p["span"]) | (digits >= LEAST_DIGITS)
-        return F.struct(end.alias("at"), F.when(worth, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return place
+    return span
 
 
 def proposed_spans(docs: DataFrame) -> DataFrame:
@@ -92,20 +112,25 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
 
     Places count code points, ends are exclusive. A text without matches costs one search.
     """
-    text, found = F.coalesce(F.col("text").cast("string"), F.lit("")), []
+    text, matches, found = F.coalesce(F.col("text").cast("string"), F.lit("")), [], []
     for number, kind in enumerate(KINDS):
         # the texts between matches give the places of the matches
-        matches = F.regexp_extract_all(text, F.lit(f"({PATTERNS[kind]})"), 1)
         between = F.split(text, PATTERNS[kind], -1)
-        pairs = F.arrays_zip(matches.alias("span"), between.alias("before"), F.slice(between, F.lit(2), F.size(between)).alias("after"))
-        pairs = F.filter(pairs, lambda p: p["span"].isNotNull())
-
-        kind_type = "array<struct<kind:int,start:int,end:int,sure:boolean,shape:int,word:int,edge:int>>"
-        none = F.expr("array()").cast(kind_type)
-        spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), _placed(number, kind), lambda x: x["spans"])
+        pairs = F.arrays_zip(
+            F.regexp_extract_all(text, F.lit(f"({PATTERNS[kind]})"), 1).alias("span"),
+            between.alias("before"),
+            F.slice(between, F.lit(2), F.size(between)).alias("after"),
+        )
         present = F.contains(text, F.lit(NEEDED[kind])) if NEEDED[kind] else text.rlike("[0-9][ -]?[0-9]")
-        found.append(F.when(present, spans).otherwise(none))
-    return docs.withColumn("proposed", F.concat(*found))
+        matches.append(F.when(present, F.filter(pairs, lambda p: p["span"].isNotNull())).alias(kind))
+
+        own = F.col("proposed")[kind]
+        places = _sums_before(F.transform(own, lambda p: F.length(p["before"]) + F.length(p["span"])))
+        placed = F.zip_with(own, places, lambda p, at: F.struct(p["span"], p["before"], p["after"], at.alias("at")))
+        worth = F.filter(placed, _worth(kind))
+        none = F.expr("array()").cast("array<struct<kind:int,start:int,end:int,sure:boolean,shape:int,word:int,edge:int>>")
+        found.append(F.when(F.size(own) > 0, F.transform(worth, _voted(number))).otherwise(none))
+    return docs.withColumn("proposed", F.struct(*matches)).withColumn("proposed", F.concat(*found))
 
 
 def reliabilities(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:

@@ -60,12 +60,21 @@ def test_random_joins_of_parts(spark, texts):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", "1" * 100_000, "a" * 100_000, "1." * 50_000, "- " * 50_000 + "a@b.c", "phone 555-010-9999 now"]
+    # the plain patterns take quadratic time on the long texts, so their spans are written out
+    texts = {
+        None: [],
+        "": [],
+        "1" * 100_000: [],
+        "a" * 100_000: [],
+        "1." * 50_000: [f"ip:{i}:{i + 7}" for i in range(0, 100_000, 8)],
+        "- " * 50_000 + "a@b.c": ["email:100000:100005"],
+        "phone 555-010-9999 now": [],
+    }
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, spans int")
     rows = find_personal_data(docs).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        assert sure(r) == plain(texts[r.doc_id])
+        assert sure(r) == texts[r.text]
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
