@@ -42,6 +42,11 @@ def _require(spark: SparkSession, tables: Sequence[str]) -> None:
         raise MissingTable(f"missing tables: {', '.join(missing)}")
 
 
+def _settled(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now: its tables may be replaced before it is read."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 # ---------------------------------------------------------------- loading CSV files
 
 
@@ -121,7 +126,7 @@ def _load_report(spark: SparkSession, lines: DataFrame, outcome: dict[str, tuple
         report = report.join(reduce(DataFrame.unionByName, counted), "table_name", "left")
     else:
         report = report.withColumn("table_rows", F.lit(None).cast("long"))
-    return report.select("table_name", "status", "csv_lines", "table_rows", "file_name")
+    return _settled(report.select("table_name", "status", "csv_lines", "table_rows", "file_name"))
 
 
 def load_directory(
@@ -153,7 +158,7 @@ def load_directory(
                 outcome[f] = (t, "failed")
                 continue
             target = qualified(database, t)
-            catalog.publish(spark, _file_rows(spark, staged, t, staged.headers[f]), target)
+            catalog.publish(spark, _file_rows(spark, staged, t, staged.headers[f]), target, suffixes=catalog.FILE_TABLES)
             outcome[f] = (t, "loaded")
     report = _load_report(spark, lines, outcome, database) if outcome else spark.createDataFrame(
         [], "table_name string, status string, csv_lines bigint, table_rows bigint, file_name string"
@@ -177,7 +182,7 @@ def load_events(spark: SparkSession, folder: str, file_name: str, database: str
     outcome = {file_name: (table, "failed" if file_name in staged.failed else "loaded")}
     if file_name not in staged.failed:
         rows = _file_rows(spark, staged, table, staged.headers[file_name]).select(*EVENT_COLUMNS)
-        catalog.publish(spark, rows, qualified(database, table))
+        catalog.publish(spark, rows, qualified(database, table), suffixes=catalog.FILE_TABLES)
     report = _load_report(spark, lines, outcome, database)
     if file_name in staged.failed:
         raise LoadError([file_name], report)
@@ -191,12 +196,19 @@ def naming_of(file_name: str) -> str:
 
 
 def load_items(
-    spark: SparkSession, folder: str, database: str | None = None, pattern: str = r"^item_[^/]*\.csv$", table: str = "items"
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    pattern: str = r"^item_[^/]*\.csv$",
+    table: str = "items",
+    fail_on_error: bool = True,
 ) -> DataFrame:
     """Loads the item files matching ``pattern`` into ``table`` unless it already exists.
 
     Every record becomes a row, repeats and NULL attributes included; ids such as ``5.0`` load
-    as 5 and 19-digit category ids keep every digit. Returns the load report.
+    as 5 and 19-digit category ids keep every digit. A file with a value that cannot be typed
+    stops the load with ``LoadError`` before anything is published; without ``fail_on_error``
+    it is reported as failed and the other files load. Returns the load report.
     """
     target = qualified(database, table)
     lines = text_files.read_lines(spark, folder).where(F.col("file_name").rlike(pattern))
@@ -205,11 +217,12 @@ def load_items(
         outcome = {f: (table, "skipped") for f in files}
         return _load_report(spark, lines, outcome, database)
     staged = _stage_files(spark, lines, {f: table for f in files})
-    if staged.failed:
-        raise LoadError(staged.failed, spark.createDataFrame([], "table_name string"))
-    rows = staged.read(spark).select(*ITEM_COLUMNS)
-    catalog.publish(spark, rows, target)
-    return _load_report(spark, lines, {f: (table, "loaded") for f in files}, database)
+    outcome = {f: (table, "failed" if f in staged.failed else "loaded") for f in files}
+    if staged.failed and fail_on_error:
+        raise LoadError(staged.failed, _load_report(spark, lines, {f: (table, "failed") for f in staged.failed}, database))
+    if len(staged.failed) < len(files):
+        catalog.publish(spark, staged.read(spark).select(*ITEM_COLUMNS), target, suffixes=catalog.FILE_TABLES)
+    return _load_report(spark, lines, outcome, database)
 
 
 # ---------------------------------------------------------------- customers jobs
@@ -231,13 +244,13 @@ def union_months(
     sources = {m: spark.table(n) for m, n in zip(months, names)}
     target_name = qualified(database, target)
     catalog.publish(spark, reduce(DataFrame.unionByName, [s.select(*EVENT_COLUMNS) for s in sources.values()]), target_name)
-    return audits.union_report(sources, spark.table(target_name))
+    return _settled(audits.union_report(sources, spark.table(target_name)))
 
 
 def _dedup_report(before: int, published: DataFrame) -> DataFrame:
     verdict = audits.dedup_verdict(published).withColumn("_j", F.lit(1))
     rows = audits.row_count(published, "rows_after").withColumn("_j", F.lit(1))
-    return verdict.join(rows, "_j").select(
+    report = verdict.join(rows, "_j").select(
         F.lit(before).cast("long").alias("rows_before"),
         "rows_after",
         (F.lit(before) - F.col("rows_after")).cast("long").alias("rows_removed"),
@@ -245,6 +258,7 @@ def _dedup_report(before: int, published: DataFrame) -> DataFrame:
         "near_pairs",
         "passed",
     )
+    return _settled(report)
 
 
 DEDUPLICATED = "cartwheel.deduplicated"
@@ -291,7 +305,8 @@ def enrich_events(
 
     Stops without changes when either table is missing. Only the six event columns are taken
     from ``customers``, so a rerun refreshes the attributes. The staged result must have as
-    many rows as ``customers`` before it is published. Returns the match rate report.
+    many rows as ``customers`` before it is published. Returns the match rate report with the
+    number of item rows (``item_rows``) and of products among them (``item_products``).
     """
     c, i = qualified(database, customers), qualified(database, items_table)
     catalog.recover(spark, c)
@@ -299,7 +314,8 @@ def enrich_events(
     events = spark.table(c).select(*EVENT_COLUMNS)
     before = events.count()
     catalog.publish(spark, items.enrich(events, spark.table(i)), c, keep_backup=True, check=_same_count(before))
-    return audits.match_rate(spark.table(c))
+    catalogue = spark.table(i).agg(F.count("*").alias("item_rows"), F.count_distinct("product_id").alias("item_products"))
+    return _settled(audits.match_rate(spark.table(c)).crossJoin(catalogue))
 
 
 def run_from_months(spark: SparkSession, database: str | None = None, items_table: str = "items") -> dict[str, DataFrame]:
@@ -310,9 +326,9 @@ def run_from_months(spark: SparkSession, database: str | None = None, items_tabl
     """
     reports = {"union": union_months(spark, database)}
     reports["dedup"] = dedup_customers(spark, database)
-    deduped = spark.table(qualified(database, "customers"))
     reports["enrich"] = enrich_events(spark, database, items_table=items_table)
-    reports["enrichment_audit"] = audits.enrichment_report(deduped, spark.table(qualified(database, "customers")))
+    deduped = spark.table(qualified(database, "customers" + catalog.BACKUP_SUFFIX))
+    reports["enrichment_audit"] = _settled(audits.enrichment_report(deduped, spark.table(qualified(database, "customers"))))
     return reports
 
 
@@ -336,7 +352,7 @@ def run_from_csv(spark: SparkSession, folder: str, database: str | None = None)
         loads = load_directory(spark, folder, database, fail_on_error=False)
     except LoadError as err:
         loads = err.report
-    reports = {"load": loads, "items": load_items(spark, folder, database)}
+    reports = {"load": loads, "items": load_items(spark, folder, database, fail_on_error=False)}
     loaded = [r["table_name"] for r in loads.where(F.col("status") != "failed").collect()]
     tables = event_tables(spark, database, loaded)
     if not tables:
@@ -344,7 +360,7 @@ def run_from_csv(spark: SparkSession, folder: str, database: str | None = None)
     united = reduce(DataFrame.unionByName, [spark.table(t).select(*EVENT_COLUMNS) for t in tables])
     target = qualified(database, "customers")
     catalog.publish(spark, united, target)
-    reports["union"] = audits.row_count(spark.table(target), "rows")
+    reports["union"] = _settled(audits.row_count(spark.table(target), "rows"))
     reports["dedup"] = dedup_customers(spark, database)
     reports["enrich"] = enrich_events(spark, database)
     return reports

@@ -145,6 +145,37 @@ def test_load_directory_picks_types_and_reports(spark):
     assert {r["table_name"]: r["status"] for r in again.collect()}["a"] == "skipped"
 
 
+def test_tables_named_like_backups_and_stages_survive_other_loads(spark):
+    db = workspace.fresh_database(spark)
+    jobs.load_directory(spark, write_files({"sales_old.csv": GOOD, "sales_stage.csv": GOOD}), db)
+    folder = write_files({"sales.csv": GOOD, "sales_old.csv": GOOD, "sales_stage.csv": GOOD, "sales__old.csv": GOOD})
+    report = jobs.load_directory(spark, folder, db)
+    assert {r["table_name"]: r["status"] for r in report.collect()} == {"sales": "loaded", "sales_old": "skipped", "sales_stage": "skipped"}
+    jobs.load_events(spark, folder, "sales.csv", db)
+    assert [spark.table(qualified(db, t)).count() for t in ("sales", "sales_old", "sales_stage")] == [1, 1, 1]
+
+
+def test_windows_files_in_a_folder_with_odd_characters(spark):
+    text = "\ufeff" + GOOD.replace("\n", "\r\n")
+    folder = os.path.join(write_files({"my exports+1%20/a.csv": text}), "my exports+1%20")
+    for number, path in enumerate((folder, "file:" + folder, "file://" + folder)):
+        db = workspace.fresh_database(spark)
+        assert jobs.load_directory(spark, path, db).first()["table_rows"] == 1, number
+        assert spark.table(qualified(db, "a")).columns == HEADER.strip().split(",")
+
+
+def test_reports_stay_readable_and_a_bad_item_file_fails_alone(spark):
+    head = "product_id,category_id,category_code,brand\n"
+    folder = write_files({"a.csv": GOOD, "item_1.csv": head + "5,1,x.y,b\n", "item_2.csv": head + "5.5,1,x.y,b\n"})
+    reports = {k: r.collect() for k, r in jobs.run_from_csv(spark, folder, workspace.fresh_database(spark)).items()}
+    assert {r["file_name"]: r["status"] for r in reports["items"]} == {"item_1.csv": "loaded", "item_2.csv": "failed"}
+    assert (reports["enrich"][0]["with_category"], reports["enrich"][0]["item_rows"]) == (1, 1)
+    db = workspace.fresh_database(spark)
+    scenarios.register_tables(spark, db, data_dir("sf0.001"), [*MONTH_TABLES, "item_catalog"], {"item_catalog": "items"})
+    reports = {k: r.collect() for k, r in jobs.run_from_months(spark, db).items()}
+    assert reports["dedup"][0]["passed"] and len(reports["enrichment_audit"]) == 1
+
+
 def test_jdbc_round_trip_and_ranges(spark):
     folder = data_dir("odd")
     events = tables.month_events(spark, folder)
