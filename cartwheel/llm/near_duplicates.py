@@ -7,14 +7,17 @@ minhashes give 144 tables of six minhashes each, from 72 minhashes instead of 86
 documents of similarity 0.8 share a key with probability 0.9996, of 0.85 with 0.99998.
 
 Candidates are confirmed on their whole shingle sets. Only links that join groups matter for
-the result, so the documents that share a key are first compared with one of them. After that,
-the documents of a key that are still in several groups are compared with each other if they
-are few, and else with another one of them for each key, so that the work grows with the number
-of documents and not with the square of a group's size.
+the result, so the documents that share a key are first compared with one of them. Then, pass by
+pass, a few documents of every key that is still split into groups are compared with all of the
+key's other groups. They are taken from outside the key's largest group, so each one that belongs
+there is found by its own comparison. Every pass picks others, skips pairs compared before, and
+the last pass is the first that finds no link. The work of a pass grows with the number of
+documents and not with the square of a group's size.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +32,7 @@ from cartwheel.sources.tables import read_table
 
 SUBKEYS = 12
 SUBKEY_MINHASHES = 3
-FEW_NODES = 16
+PIVOTS = 4
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2 * SUBKEYS * SUBKEY_MINHASHES, 2), np.uint64) | np.uint64(1)
 
 
@@ -91,18 +94,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) ->
     both = left.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[int, np.ndarray]] = {}
         for batch in pieces(pieces(batches, "text_a"), "text_b"):
-            sets, bounds = shingle_sets(batch.column("text_b"), size)
-            a, ids = batch.column("a").to_pylist(), []
-            for row, doc in enumerate(a):
-                if known.get("set", (None,))[0] != doc:
-                    known["set"] = (doc, shingle_sets(batch.column("text_a").slice(row, 1), size)[0])
-                one, other = known["set"][1], sets[bounds[row] : bounds[row + 1]]
-                common = len(one) + len(other) - len(np.union1d(one, other))
-                if 100 * common >= similarity * (len(one) + len(other) - common):
-                    ids.append(row)
-            yield batch.select(["a", "b"]).take(pa.array(ids, pa.int64()))
+            b = batch.column("b").to_numpy()
+            new = np.concatenate([[True], b[1:] != b[:-1]])  # rows come in runs of the same b
+            one, ones = shingle_sets(batch.column("text_a"), size)
+            other, others = shingle_sets(batch.column("text_b").filter(pa.array(new)), size)
+            linked = np.zeros(len(b), bool)
+            for row, run in enumerate(np.cumsum(new) - 1):
+                x, y = one[ones[row] : ones[row + 1]], other[others[run] : others[run + 1]]
+                if 100 * min(len(x), len(y)) >= similarity * max(len(x), len(y)):
+                    both_sets = np.sort(np.concatenate([x, y]))
+                    common = np.count_nonzero(both_sets[1:] == both_sets[:-1])
+                    linked[row] = 100 * common >= similarity * (len(both_sets) - common)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return both.mapInArrow(confirm, "a long, b long")
 
@@ -129,15 +133,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         own.join(nodes.select("node", "at.doc_id", "at.text_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
     )
     members = stored(_shared_keys(nodes), "members")
-    links, groups = None, nodes.select("node", F.col("node").alias("group"))
-    for candidates in (_first_pairs, _open_pairs):
-        pairs = stored(candidates(members, groups), "pairs")
-        if pairs.isEmpty():
-            break
+    links, compared, groups = None, None, nodes.select("node", F.col("node").alias("group"))
+    for turn in itertools.count():
+        pairs = _open_pairs(members, groups, turn) if turn else _first_pairs(members)
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti") if turn else pairs, "pairs")
         found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
-        links = found if links is None else links.union(found)
-        joined = stored(components(links).toDF("node", "group"), "groups")
+        if turn and found.isEmpty():
+            break
+        compared, links = (compared.union(pairs), links.union(found)) if turn else (pairs, found)
+        joined = components(links).toDF("node", "group")
         groups = nodes.select("node").join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
+        groups = stored(groups, "groups")
     named = nodes.join(groups, "node").groupBy("group").agg(F.min("at.doc_id").alias("component_id"))
     return (
         signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
@@ -165,22 +171,27 @@ def _shared_keys(nodes: DataFrame) -> DataFrame:
     return _repeated(pairs.select("node", F.xxhash64("x", "y").alias("key")))
 
 
-def _first_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _first_pairs(members: DataFrame) -> DataFrame:
     """Each node with the smallest node that it shares a key with."""
     first = members.groupBy("key").agg(F.min("node").alias("a"))
     return members.join(first, "key").groupBy("node").agg(F.min("a").alias("a")).filter("a < node").toDF("b", "a").select("a", "b")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but no group."""
+def _open_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs of nodes that share a key but no group, at most ``PIVOTS`` for each node and key.
+
+    One side is a pivot: a node outside the key's largest group, chosen anew for every ``turn``.
+    """
     own = members.join(groups, "node")
-    pivot = F.min(F.struct(F.xxhash64("node", "key").alias("at"), "node", "group")).alias("pivot")
-    keys = own.groupBy("key").agg(pivot, F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-    own = own.join(keys.filter("low < high").select("key", "pivot", "n"), "key")
-    few = own.filter(F.col("n") <= FEW_NODES).select("key", "node", "group")
-    pairs = few.join(few.toDF("key", "other", "other_group"), "key").filter("other < node AND other_group != group")
-    with_pivot = own.filter((F.col("n") > FEW_NODES) & (F.col("pivot.group") != F.col("group"))).select("pivot.node", "node")
-    return pairs.select("other", "node").union(with_pivot).toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pivots = [f"pivot{i}" for i in range(PIVOTS)]
+    at = F.xxhash64("node", "key", F.lit(turn))
+    chosen = [F.min(F.when(F.pmod(at, F.lit(PIVOTS)) == i, F.struct(at.alias("at"), "node", "group"))).alias(p) for i, p in enumerate(pivots)]
+    parts = own.groupBy("key", "group").agg(F.count("*").alias("n"), *chosen)
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
+    others = parts.join(largest, "key").filter("group != largest.group").groupBy("key").agg(*[F.min(p).alias(p) for p in pivots])
+    pivot = others.select("key", F.explode(F.array_compact(F.array(*pivots))).alias("pivot"))
+    pairs = own.join(pivot, "key").filter("group != pivot.group")
+    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,20 @@ def test_chains_copies_and_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_links_hidden_among_many_similar_texts(spark):
+    rnd, texts = random.Random(9), {}
+    for i in range(300):  # made-up texts with 0.75 of their words in common; every tenth is near the one before it
+        own = {at: f"own{i}x{at}" for at in rnd.sample(range(100), 14)}
+        texts[i] = [own.get(at, f"w{at}") for at in range(100)]
+        if i % 10 == 9:
+            texts[i] = [*texts[i - 1][:95], *(f"end{i}x{at}" for at in range(5))]
+    texts = {k: " ".join(t) for k, t in texts.items()}
+    want = plain(texts, 1)
+    assert sum(not kept for *_, kept in want) == 30
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs, 1).collect())) == want
+
+
 def test_components_of_random_links(spark):
     rnd = random.Random(5)
     links = [(i, i + 1) for i in range(100, 160)] + [(rnd.randrange(90), rnd.randrange(90)) for _ in range(50)] + [(200, x) for x in range(201, 260)]
