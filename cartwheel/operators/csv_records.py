@@ -6,10 +6,14 @@ quoted fields may hold commas and line breaks, blank lines outside quotes give n
 
 Why not ``spark.read.csv``: it cannot report the line a record starts on, it binds several
 files to one header by position, it knows a single NULL token, and with quoted line breaks
-(``multiLine``) it reads each file in a single task. Here a line is inside a quoted field
-exactly when an odd number of quote characters precede it in its file. That count is a
-prefix sum, computed in two passes (per block of lines, then per file over block totals) so
-that no window ever spans a whole file. Only the lines of multi-line records are grouped.
+(``multiLine``) it reads each file in a single task. Here every line says for itself how it
+ends, inside a quoted field or not, for both ways it may begin. Chaining these answers gives each
+line's true beginning. That is done in two passes (per block of lines, then per file over whole
+blocks) so that no window ever spans a whole file. Only the lines of multi-line records are
+grouped.
+
+A quote opens a field only as its first character; elsewhere in unquoted text, and after a
+closing quote, characters are kept as they are. A field that is never closed ends with its file.
 """
 
 from __future__ import annotations
@@ -23,47 +27,84 @@ from cartwheel.functions import casts
 
 BLOCK_LINES = 100_000
 
-# One field: a quoted field (doubled quotes inside) or unquoted text up to the next comma.
+# A quoted field's opening quote and text (doubled quotes inside).
 # Possessive quantifiers keep the match linear on long quoted notes.
-_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*)'
+_QUOTED = r'"(?:[^"]++|"")*+'
+# One field: a quoted field and what follows its closing quote, or text up to the next comma.
+_FIELD_RE = rf',({_QUOTED}(?:"[^,]*)?|[^,]*)'
 
 
-def _prefix_before(
-    df: DataFrame, value: str, out: str, how: str, block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """Adds ``out``: the sum or max of ``value`` over earlier lines of the same file."""
-    agg = F.sum if how == "sum" else F.max
+def _ends_inside(line: Column) -> Column:
+    """1 if a quoted field is still open after ``line``, which starts with a new field, else 0."""
+    rest = F.regexp_replace(line, rf'(^|,){_QUOTED}"[^,]*+', "$1")
+    return F.when(line.contains('"'), rest.rlike('(^|,)"').cast("long")).otherwise(F.lit(0).cast("long"))
+
+
+def _begins_inside(df: DataFrame, block_lines: int) -> DataFrame:
+    """Adds ``_inside`` and ``_continues``: whether a quoted field is open before and after each line.
+
+    Some lines end the same way however they begin (they fix the state), some turn it around, and
+    the others leave it. So the state is that of the last fixing line, turned around once for every
+    turning line since.
+    """
     blk = F.floor(F.col("line_no") / F.lit(block_lines))
-    df = df.withColumn("_blk", blk)
-    totals = df.groupBy("file_name", "_blk").agg(agg(value).alias("_blk_total"))
-    earlier_blocks = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1
+    quoted = F.col("line").contains('"')
+    df = df.withColumn("_blk", blk).withColumn("_from_out", _ends_inside(F.col("line")))
+    from_in = F.when(quoted, _ends_inside(F.concat(F.lit('"'), F.col("line")))).otherwise(F.lit(1).cast("long"))
+    df = df.withColumn("_from_in", from_in)
+    turns = (F.col("_from_out") > F.col("_from_in")).cast("long")
+    fixes = F.col("_from_out") == F.col("_from_in")
+
+    def chained(rows: DataFrame, keys: list[str], order: str, turned: Column, fixed: Column) -> DataFrame:
+        """Adds the number of turns and the last fixed state (less the turns up to it) of earlier rows."""
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("_turns", F.coalesce(F.sum(turned).over(before), F.lit(0).cast("long")))
+        rows = rows.withColumn("_fix", F.when(fixed.isNotNull(), F.col(order) * 2 + (fixed + F.col("_turns")) % 2))
+        return rows.withColumn("_fixed", F.max("_fix").over(before) % 2)
+
+    within = chained(df, ["file_name", "_blk"], "line_no", turns, F.when(fixes, F.col("_from_out")))
+    blocks = within.groupBy("file_name", "_blk").agg(
+        F.sum(turns).alias("_all_turns"), (F.max("_fix") % 2).alias("_last")
     )
-    offsets = totals.select(
-        "file_name", "_blk", agg("_blk_total").over(earlier_blocks).alias("_blk_before")
+    # a block with a fixing line fixes the state for the next block, others may turn it around
+    last = (F.col("_last") + F.col("_all_turns")) % 2
+    turned = F.when(F.col("_last").isNull(), F.col("_all_turns")).otherwise(0)
+    blocks = chained(blocks, ["file_name"], "_blk", turned, last)
+    start = (F.coalesce("_fixed", F.lit(0)) + F.col("_turns")) % 2
+    # The windowed lines are already partitioned by (file_name, _blk), so a sort-merge join
+    # moves only the small block table and leaves the lines where they are.
+    joined = within.join(blocks.select("file_name", "_blk", start.alias("_start")).hint("merge"), ["file_name", "_blk"])
+    inside = (F.coalesce("_fixed", "_start") + F.col("_turns")) % 2 == 1
+    return joined.select(
+        "file_name", "line_no", "line", inside.alias("_inside"),
+        (F.when(inside, F.col("_from_in")).otherwise(F.col("_from_out")) == 1).alias("_continues"),
     )
-    earlier_lines = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
+
+
+def _latest_before(df: DataFrame, value: str, out: str, block_lines: int) -> DataFrame:
+    """Adds ``out``: the maximum of ``value`` over earlier lines of the same file."""
+    df = df.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
+    totals = df.groupBy("file_name", "_blk").agg(F.max(value).alias("_blk_total"))
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "file_name", "_blk", F.max("_blk_total").over(before(["file_name"], "_blk")).alias("_blk_before")
     )
-    within = df.withColumn("_within", agg(value).over(earlier_lines))
-    # The windowed lines are already partitioned by (file_name, _blk), so a sort-merge join
-    # moves only the small offsets table and leaves the lines where they are.
+    within = df.withColumn("_within", F.max(value).over(before(["file_name", "_blk"], "line_no")))
+    # as above, only the small table moves
     joined = within.join(offsets.hint("merge"), ["file_name", "_blk"], "left")
-    if how == "sum":
-        combined = F.coalesce(F.col("_blk_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_blk_before"), F.col("_within"))
-    return joined.withColumn(out, combined).drop("_blk", "_within", "_blk_before")
+    return joined.withColumn(out, F.greatest("_blk_before", "_within")).drop("_blk", "_within", "_blk_before")
 
 
 def split_fields(record: Column) -> Column:
     """The unquoted field texts of one record's text, in order."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_RE), 1)
+    quoted = lambda x: F.regexp_extract(x, f"^({_QUOTED})", 1)
+    after = lambda x: F.regexp_extract(x, f'(?s)^{_QUOTED}"(.*)$', 1)
     return F.transform(
         raw,
         lambda x: F.when(
-            (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
-            F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
+            x.startswith('"'),
+            F.concat(F.replace(F.substring(quoted(x), F.lit(2), F.length(x)), F.lit('""'), F.lit('"')), after(x)),
         ).otherwise(x),
     )
 
@@ -73,20 +114,15 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     The header is a record like any other. No NULL mapping happens here.
     """
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    df = lines.select("file_name", "line_no", "line", quotes.cast("long").alias("_q"))
-    df = _prefix_before(df, "_q", "_q_before", "sum", block_lines)
-    inside = F.col("_q_before") % 2 == 1
-    continues = (F.col("_q_before") + F.col("_q")) % 2 == 1
-    starts = ~inside & (F.col("line") != "")
-    df = df.withColumn("_start", starts).withColumn("_inside", inside).withColumn("_continues", continues)
+    df = _begins_inside(lines.select("file_name", F.col("line_no").cast("long"), "line"), block_lines)
+    df = df.withColumn("_start", ~F.col("_inside") & (F.col("line") != ""))
 
     single = df.where(F.col("_start") & ~F.col("_continues")).select(
         "file_name", "line_no", F.col("line").alias("_text")
     )
     multi = df.where((F.col("_start") & F.col("_continues")) | F.col("_inside"))
     multi = multi.withColumn("_start_no", F.when(F.col("_start"), F.col("line_no")))
-    multi = _prefix_before(multi, "_start_no", "_last_start", "max", block_lines)
+    multi = _latest_before(multi, "_start_no", "_last_start", block_lines)
     multi = multi.withColumn("_rec", F.coalesce(F.col("_start_no"), F.col("_last_start")))
     joined = (
         multi.where(F.col("_rec").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -70,6 +71,19 @@ def test_odd_file_matches_csv_module(spark, block):
     assert spark_records(spark, lines_df(spark, files), block) == sorted(python_records(files))
 
 
+@pytest.mark.parametrize("block", [2, 100_000])
+def test_stray_quotes_match_csv_module(spark, block):
+    # made-up files of random characters, most of them with quotes in odd places
+    rnd = random.Random(4)
+    files = {f"{i}.csv": ["".join(rnd.choices('ab,"', k=rnd.randrange(8))) for _ in range(6)] for i in range(400)}
+    files |= {"inch.csv": ['5" pipe,x', "c,d", "e,f"], "after.csv": ['"ab"cd,e', "f,g"]}
+    want = []
+    for name, lines in files.items():
+        want += [(name, tuple(r)) for r in csv.reader(io.StringIO("\n".join(lines), newline="")) if r]
+    got = [(name, fields) for name, _, fields in spark_records(spark, lines_df(spark, files), block)]
+    assert sorted(got) == sorted(want)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_export_lines_match_csv_module(spark, scale):
     lines = tables.read_table(spark, data_dir(scale), "csv_lines")
