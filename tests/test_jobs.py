@@ -207,6 +207,22 @@ def test_streams_equal_batch_results_across_restarts(spark):
     assert same_rows(pairs, cleaning.near_duplicate_pairs(spark, folder))
 
 
+def test_stream_revises_the_bucket_after_a_late_row(spark):
+    root = workspace.scratch_path(spark, "test-stream-edge")
+    midnight = datetime(2023, 1, 2, tzinfo=timezone.utc)
+    seen = None
+    # the second batch's row is the predecessor of the first one's, across midnight, and leaves its day empty
+    for seconds in ([0.5], [-0.1], [0.2, -0.9], [86400.3]):
+        rows = [(midnight + timedelta(seconds=s), "view", 1, None, 1, "s") for s in seconds]
+        batch = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id int, price string, user_id long, user_session string")
+        batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA])
+        batch.coalesce(1).write.mode("append").parquet(root + "/landing")
+        seen = batch if seen is None else seen.union(batch)
+        source = spark.readStream.schema(EVENT_SCHEMA).parquet(root + "/landing")
+        streams.dedup_stream(source, root + "/store", root + "/kept", root + "/checkpoint").awaitTermination()
+        assert same_rows(streams.read_result(spark, root + "/kept", EVENT_SCHEMA), repeats.dedup_events(seen))
+
+
 def test_plans_stay_in_the_jvm(spark):
     folder = data_dir("sf0.001")
     for df in [cleaning.dedup_events(spark, folder), cleaning.near_duplicate_pairs(spark, folder)]:
