@@ -10,9 +10,11 @@ Candidates are confirmed on their whole shingle sets. Only links that join group
 the result, so the documents that share a key are first compared with one of them. Then, pass by
 pass, a few documents of every key that is still split into groups are compared with all of the
 key's other groups. They are taken from outside the key's largest group, so each one that belongs
-there is found by its own comparison. Every pass picks others, skips pairs compared before, and
-the last pass is the first that finds no link. The work of a pass grows with the number of
-documents and not with the square of a group's size.
+there is found by its own comparison. Every pass picks others and skips pairs compared before.
+
+The passes end when one finds no link. Keys that then still have pairs that weren't compared are
+settled by an exact join: two sets that are similar enough must share one of their rarest shingles,
+so all documents of these keys are joined by those, and every pair found is compared.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from cartwheel.sources.tables import read_table
 SUBKEYS = 12
 SUBKEY_MINHASHES = 3
 PIVOTS = 4
+#: Shingles are counted in so many classes to tell rare ones from common ones.
+CLASSES = 1 << 20
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2 * SUBKEYS * SUBKEY_MINHASHES, 2), np.uint64) | np.uint64(1)
 
 
@@ -138,12 +142,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         pairs = _open_pairs(members, groups, turn) if turn else _first_pairs(members)
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti") if turn else pairs, "pairs")
         found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
+        compared, links = (compared.union(pairs), links.union(found)) if turn else (pairs, found)
         if turn and found.isEmpty():
             break
-        compared, links = (compared.union(pairs), links.union(found)) if turn else (pairs, found)
-        joined = components(links).toDF("node", "group")
-        groups = nodes.select("node").join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
-        groups = stored(groups, "groups")
+        groups = _groups(nodes, links)
+    rest = stored(_unsettled(members, groups, turn).join(texts, "node"), "unsettled")
+    pairs = stored(_rare_pairs(rest, shingle_words, similarity).join(compared, ["a", "b"], "left_anti"), "pairs")
+    found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
+    if not found.isEmpty():
+        groups = _groups(nodes, links.union(found))
     named = nodes.join(groups, "node").groupBy("group").agg(F.min("at.doc_id").alias("component_id"))
     return (
         signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
@@ -153,6 +160,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     )
 
 
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``group`` for all nodes; one without links is a group of its own."""
+    joined = components(links).toDF("node", "group")
+    return stored(nodes.select("node").join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group")), "groups")
+
+
 def _repeated(keys: DataFrame) -> DataFrame:
     """The rows (``node``, ``key``) whose key several nodes have."""
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
@@ -177,23 +190,100 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return members.join(first, "key").groupBy("node").agg(F.min("a").alias("a")).filter("a < node").toDF("b", "a").select("a", "b")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs of nodes that share a key but no group, at most ``PIVOTS`` for each node and key.
+def _outside_largest(parts: DataFrame, key: str) -> DataFrame:
+    """The rows (``key``, ``group``, ``n``, ...) but for the one of each key's largest group."""
+    largest = parts.groupBy(key).agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
+    return parts.join(largest, key).filter("group != largest.group").drop("largest", "parts")
+
 
-    One side is a pivot: a node outside the key's largest group, chosen anew for every ``turn``.
+def _pivots(own: DataFrame, turn: int) -> DataFrame:
+    """``key``, ``pivots`` and ``outside`` for every key that is split into groups.
+
+    Pivots are at most ``PIVOTS`` nodes outside the key's largest group, chosen anew for every
+    ``turn``; ``outside`` is the number of nodes there.
     """
-    own = members.join(groups, "node")
     pivots = [f"pivot{i}" for i in range(PIVOTS)]
     at = F.xxhash64("node", "key", F.lit(turn))
     chosen = [F.min(F.when(F.pmod(at, F.lit(PIVOTS)) == i, F.struct(at.alias("at"), "node", "group"))).alias(p) for i, p in enumerate(pivots)]
     parts = own.groupBy("key", "group").agg(F.count("*").alias("n"), *chosen)
-    largest = parts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    others = parts.join(largest, "key").filter("group != largest.group").groupBy("key").agg(*[F.min(p).alias(p) for p in pivots])
-    pivot = others.select("key", F.explode(F.array_compact(F.array(*pivots))).alias("pivot"))
-    pairs = own.join(pivot, "key").filter("group != pivot.group")
+    others = _outside_largest(parts, "key").groupBy("key").agg(F.sum("n").alias("outside"), *[F.min(p).alias(p) for p in pivots])
+    return others.select("key", "outside", F.array_compact(F.array(*pivots)).alias("pivots"))
+
+
+def _open_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs of nodes that share a key but no group, one of them a pivot of the key."""
+    own = members.join(groups, "node")
+    pairs = own.join(_pivots(own, turn).select("key", F.explode("pivots").alias("pivot")), "key").filter("group != pivot.group")
     return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
+def _unsettled(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """``node`` and ``group`` for the keys where not every node outside the largest group was a pivot."""
+    own = members.join(groups, "node")
+    keys = _pivots(own, turn).filter(F.col("outside") > F.size("pivots"))
+    return own.join(keys.select("key"), "key", "left_semi").select("node", "group").distinct()
+
+
+def _class_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all texts fall into each of the ``CLASSES``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES, np.int64)
+        for batch in pieces(batches, "text"):
+            own, n = np.unique(shingle_sets(batch.column("text"), size)[0] & np.uint64(CLASSES - 1), return_counts=True)
+            total[own.astype(np.int64)] += n
+        own = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], names=["class", "n"])
+
+    found = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(CLASSES, np.int64)
+    out[found["class"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _rare_shingles(texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``node``, ``group``, ``n`` (the set's size), ``shingle`` and ``first`` for the rarest shingles of each text.
+
+    Of two similar sets, put in the same order, the larger has a common shingle among these, and
+    the smaller has it among its ``first``; sets of equal size both have it there.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_class_counts(texts, size))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            shingles, bounds = shingle_sets(batch.column("text"), size)
+            n = np.diff(bounds)
+            text_of = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((shingles, shared.value[(shingles & np.uint64(CLASSES - 1)).astype(np.int64)], text_of))
+            place = np.arange(len(order)) - bounds[:-1][text_of]
+            kept = place <= (n - (similarity * n + 99) // 100)[text_of]
+            first = place <= (n - (2 * similarity * n + 99 + similarity) // (100 + similarity))[text_of]
+            rows = text_of[kept]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(rows)) for c in ("node", "group")), pa.array(n[rows]), pa.array(shingles[order][kept].view(np.int64)), pa.array(first[kept])],
+                names=["node", "group", "n", "shingle", "first"],
+            )
+
+    return texts.select("node", "group", "text").mapInArrow(compute, "node long, group long, n long, shingle long, first boolean")
+
+
+def _rare_pairs(texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """All pairs of nodes of different groups that can be similar enough, by size and rarest shingles."""
+    rare = stored(_rare_shingles(texts, size, similarity), "rare-shingles")
+    # of two groups, one isn't the shingle's largest
+    others = _outside_largest(rare.groupBy("shingle", "group").agg(F.count("*").alias("n")), "shingle").select("shingle", "group")
+    x, y = rare.alias("x"), rare.join(others, ["shingle", "group"]).alias("y")
+    pairs = x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.group") != F.col("y.group"))
+        & (F.col("x.first") | (F.col("x.n") > F.col("y.n")))
+        & (F.col("y.first") | (F.col("y.n") > F.col("x.n")))
+        & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")),
+    )
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that have at least 80 % of their word pairs in common."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)

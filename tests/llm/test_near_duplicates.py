@@ -71,6 +71,17 @@ def test_links_hidden_among_many_similar_texts(spark):
     assert sorted(map(tuple, near_duplicates(docs, 1).collect())) == want
 
 
+def test_lone_links_in_a_large_group_of_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr("cartwheel.llm.near_duplicates.PIVOTS", 1)
+    same, texts = [f"w{at}" for at in range(70)], []
+    for i in range(1500):  # made-up texts with 0.78 of their words in common; the last five are nearer to the first five
+        mate = [f"pair{i % 1495}x{at}" for at in range(2)]
+        texts.append(" ".join([*same, *mate, *(f"own{i}x{at}" for at in range(8))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.component_id, r.doc_id) for r in near_duplicates(docs, 1).collect() if not r.kept}
+    assert found == {(i, 1495 + i) for i in range(5)}
+
+
 def test_components_of_random_links(spark):
     rnd = random.Random(5)
     links = [(i, i + 1) for i in range(100, 160)] + [(rnd.randrange(90), rnd.randrange(90)) for _ in range(50)] + [(200, x) for x in range(201, 260)]
