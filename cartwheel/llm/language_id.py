@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrow_text import FOLD, text_bytes, with_columns
+from cartwheel.llm.stages import stored
 from cartwheel.sources.tables import read_table
 
 UNITS = 8
@@ -145,23 +146,22 @@ class Network:
 def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, languages: int = LANGUAGES) -> Network | None:
     """A network for the languages of ``labelled`` (``text``, ``lang``); none if there are none.
 
-    It learns from one stretch, at a random place, of at most ``per_language`` texts of each of
-    the ``languages`` most frequent languages, so what the driver gets is bounded.
+    It learns from one stretch, at a random place, of at most ``per_language`` different texts of
+    each of the ``languages`` most frequent languages, so what the driver gets is bounded. Copies
+    of a text count once.
     """
     known = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
-    if not counts:
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
+    stretch = F.substring("text", place.cast("int"), F.lit(STRETCH))
+    texts = stored(known.select("lang", F.xxhash64("text", F.lit(1)).alias("at"), stretch.alias("text")).distinct(), "stretches")
+    counts = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    # a few more than needed are drawn, so that only those are put in order
+    drawn = texts.join(F.broadcast(counts), "lang").filter(F.shiftrightunsigned("at", 12) / F.lit(2.0**52) * F.col("count") < 1.2 * per_language)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
+    sample = sorted(drawn.withColumn("turn", turn).filter(F.col("turn") <= per_language).select("at", "lang", "text").collect())
+    if not sample:
         return None
-    share = F.element_at(F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 1.2 * per_language / r["count"]))]), F.col("lang"))
-    place = F.xxhash64("text")
-    sample = (
-        known.filter(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-        .select("lang", F.substring("text", (F.pmod(place, F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1).cast("int"), F.lit(STRETCH)).alias("text"))
-        .orderBy(F.xxhash64("text"), "text", "lang")
-        .limit(len(counts) * per_language)
-        .collect()
-    )
-    labels = sorted(r["lang"] for r in counts)
+    labels = sorted({r["lang"] for r in sample})
     network = Network(labels)
     data = np.full((len(sample), STRETCH), 32, np.uint8)
     for row, r in zip(data, sample):

@@ -30,6 +30,15 @@ def test_held_out_accuracy(spark):
     assert sum(r.lang_pred == langs[r.doc_id] for r in rows) > 0.95 * len(rows) > 100
 
 
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(Network, "train", lambda self, data, labels: seen.extend(self.labels[k] for k in labels))
+    # made-up texts: one of them is copied very often
+    rows = [("the same text", "x")] * 3000 + [(f"text {i}", "x") for i in range(50)] + [(f"texte {i}", "y") for i in range(15)]
+    train_network(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert (seen.count("x"), seen.count("y")) == (20, 15)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 + 3", "x"), (4, "abc " * 100_000, "x"), (4, "abc", None)], "doc_id long, text string, score string")
     labelled = spark.createDataFrame([("abc", "x"), (None, "y"), ("abc", None)], "text string, lang string")
