@@ -46,6 +46,8 @@ SAMPLE = 4000
 VARIANTS = 120
 LEAST_CHANCE = 0.5
 LEAST_COMMON = 0.75
+#: Characters on both sides of a line end that are searched for a notice wrapped there.
+REACH = max(len(text) for family in NOTICES.values() for text in family) * 5 // 4
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -130,20 +132,46 @@ def train_licence_model(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     return LicenceModel([r["p"] for r in rows if not re.search("licen[sc]e|copyright|redistribut", r["p"], re.I)])
 
 
+def wrapped_runs(lines: list[str]) -> list[tuple[int, int, str]]:
+    """First line, end and text of the run of lines that starts at each line, if the next isn't blank.
+
+    A run ends at a blank line or when it reaches ``REACH`` characters beyond its first line.
+    """
+    runs = []
+    for first in range(len(lines) - 1):
+        if lines[first].strip() and lines[first + 1].strip():
+            end, size, parts = first + 1, 0, [lines[first][-REACH:]]
+            while end < len(lines) and lines[end].strip() and size < REACH:
+                parts.append(lines[end][: REACH - size])
+                size, end = size + len(parts[-1]), end + 1
+            runs.append((first, end, " ".join(parts)))
+    return runs
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Adds ``licences`` to ``docs``: paragraph number (from 0), family and chance of each notice.
 
-    Paragraphs end at line ends. A null or empty text has no notices.
+    Paragraphs end at line ends. A notice that is wrapped over several lines has the number of the
+    first line of the run of lines it was found in. A null or empty text has no notices.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = [(t or "").split("\n") for t in batch.column("text").to_pylist()]
-        starts = np.cumsum([0, *map(len, texts)])
+        lines = [(text, at, at + 1, line) for text, own in enumerate(texts) for at, line in enumerate(own)]
+        runs = [(text, *run) for text, own in enumerate(texts) for run in wrapped_runs(own)]
         out: list[list[dict]] = [[] for _ in texts]
-        for row, family, chance in shared.value.find(pa.array([p for t in texts for p in t], pa.string())):
-            text = int(np.searchsorted(starts, row, "right")) - 1
-            out[text].append({"paragraph": row - int(starts[text]), "family": family, "chance": chance})
+        taken = set()
+        for places in (lines, runs):
+            found = shared.value.find(pa.array([p[3] for p in places], pa.string()))
+            for row, family, chance in sorted(found, key=lambda f: (-f[2], f[0])):
+                text, first, end, _ = places[row]
+                own = {(text, family, at) for at in range(first, end)}
+                if not own & taken:  # a notice is found in several runs, and the best one counts
+                    taken |= own
+                    out[text].append({"paragraph": first, "family": family, "chance": chance})
+        for notices in out:
+            notices.sort(key=lambda n: (n["paragraph"], n["family"]))
         return [pa.array(out, pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("chance", pa.float64())])))]
 
     return with_columns(docs, "licences array<struct<paragraph:int,family:string,chance:double>>", compute)

@@ -17,6 +17,33 @@ def test_stored_documents(spark):
     assert len(wrong) <= 0.05 * sum(map(bool, want.values())), wrong[:5]
 
 
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+}
+
+
+def test_wrapped_notices(spark):
+    before = "Some words about the program\n\n"
+    docs = spark.createDataFrame([(f, before + t) for f, t in WRAPPED.items()], "doc_id string, text string")
+    model = train_licence_model(spark.read.parquet(data_dir("sf0.01") + "/documents.parquet"))
+    found = {r.doc_id: [(x.paragraph, x.family) for x in r.licences] for r in find_licences(docs, model).collect()}
+    assert found == {f: [(2, f)] for f in WRAPPED}
+
+
 def test_odd_rows(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\")"
     texts = [None, "", "\n\n", "word " * 200_000, "first\n" + notice, "the license was lost"]
