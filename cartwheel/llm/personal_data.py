@@ -31,6 +31,10 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+#: Seven or more digits with blanks, dots, hyphens and brackets between them. What other patterns
+#: propose is matched first, so that it isn't proposed again in parts.
+OTHERS = rf"{PATTERNS['phone']}|{PATTERNS['ip']}|[0-9](?:[ -]?[0-9]){{8,}}+"
+LOCAL_PHONE = rf"{OTHERS}|\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,14}}+"
 #: One of these, anywhere in the text, is needed for any match of the kind.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"
@@ -42,7 +46,7 @@ GAZETTEER = (
     "llame", "tarjeta",
 )
 CONTEXT = 24
-#: A match that fails its kind's test needs so many digits to be voted on.
+#: A match that fails its kind's test needs so many digits to be voted on; local phone numbers don't.
 LEAST_DIGITS = 9
 #: Matches of a text whose places are summed up together.
 BLOCK = 64
@@ -87,8 +91,8 @@ def _worth(kind: str) -> Callable[[Column], Column]:
     return lambda p: _certain(kind, p["span"]) | (_digits(p["span"]) >= LEAST_DIGITS)
 
 
-def _voted(number: int) -> Callable[[Column], Column]:
-    """A match with its place as a span with votes."""
+def _voted(number: int, local: bool = False) -> Callable[[Column], Column]:
+    """A match with its place as a span with votes. A ``local`` phone number is never certain."""
 
     def span(p: Column) -> Column:
         near = F.lower(F.right(p["before"], F.lit(CONTEXT)))
@@ -98,7 +102,7 @@ def _voted(number: int) -> Callable[[Column], Column]:
             F.lit(number).alias("kind"),
             start.alias("start"),
             (start + F.length(p["span"])).alias("end"),
-            _certain(KINDS[number], p["span"]).alias("sure"),
+            (F.lit(False) if local else _certain(KINDS[number], p["span"])).alias("sure"),
             _digits(p["span"]).between(10, 19).cast("int").alias("shape"),
             near.rlike(r"\b(?:" + "|".join(GAZETTEER) + r")\b").cast("int").alias("word"),
             (~joined).cast("int").alias("edge"),
@@ -113,24 +117,29 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
     Places count code points, ends are exclusive. A text without matches costs one search.
     """
     text, matches, found = F.coalesce(F.col("text").cast("string"), F.lit("")), [], []
-    for number, kind in enumerate(KINDS):
+    for kind, pattern in [*PATTERNS.items(), ("local", LOCAL_PHONE)]:
+        local = kind == "local"
+        number = KINDS.index("phone" if local else kind)
         # the texts between matches give the places of the matches
-        between = F.split(text, PATTERNS[kind], -1)
+        between = F.split(text, pattern, -1)
         pairs = F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(f"({PATTERNS[kind]})"), 1).alias("span"),
+            F.regexp_extract_all(text, F.lit(f"({pattern})"), 1).alias("span"),
             between.alias("before"),
             F.slice(between, F.lit(2), F.size(between)).alias("after"),
         )
-        present = F.contains(text, F.lit(NEEDED[kind])) if NEEDED[kind] else text.rlike("[0-9][ -]?[0-9]")
+        if local:
+            present = text.rlike(r"[0-9](?:[ ().-]{0,2}[0-9]){6}")
+        else:
+            present = F.contains(text, F.lit(NEEDED[kind])) if NEEDED[kind] else text.rlike("[0-9][ -]?[0-9]")
         matches.append(F.when(present, F.filter(pairs, lambda p: p["span"].isNotNull())).alias(kind))
 
         own = F.col("proposed")[kind]
         places = _sums_before(F.transform(own, lambda p: F.length(p["before"]) + F.length(p["span"])))
         placed = F.zip_with(own, places, lambda p, at: F.struct(p["span"], p["before"], p["after"], at.alias("at")))
-        worth = F.filter(placed, _worth(kind))
+        worth = F.filter(placed, (lambda p: ~p["span"].rlike(f"^(?:{OTHERS})$")) if local else _worth(kind))
         none = F.expr("array()").cast("array<struct<kind:int,start:int,end:int,sure:boolean,shape:int,word:int,edge:int>>")
-        found.append(F.when(F.size(own) > 0, F.transform(worth, _voted(number))).otherwise(none))
-    return docs.withColumn("proposed", F.struct(*matches)).withColumn("proposed", F.concat(*found))
+        found.append(F.when(F.size(own) > 0, F.transform(worth, _voted(number, local))).otherwise(none))
+    return docs.withColumn("proposed", F.struct(*matches)).withColumn("proposed", F.array_sort(F.concat(*found)))
 
 
 def reliabilities(counts: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:

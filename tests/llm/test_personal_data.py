@@ -78,6 +78,13 @@ def test_odd_rows(spark):
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_local_phone_numbers(spark):
+    texts = ["Call (555) 123-4567 now", "Call 555.123.4567 now", "My phone 555-0142 rings", "Call +1 (555) 123-4567 now", "It took 12.5 of 300 days"]
+    rows = find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    found = {r.doc_id: [(r.text[s.start : s.end], s.sure) for s in r.spans] for r in rows}
+    assert found == {0: [("(555) 123-4567", False)], 1: [("555.123.4567", False)], 2: [("555-0142", False)], 3: [("+1 (555) 123-4567", True)], 4: []}
+
+
 def test_a_labeler_that_disagrees_counts_less():
     chance = reliabilities([((1, 1, 0), 50), ((1, 1, 1), 50), ((0, 0, 1), 50), ((0, 0, 0), 50)])
     assert chance[1, 1, 0] > 0.9 and chance[0, 0, 1] < 0.1
