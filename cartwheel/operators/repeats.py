@@ -57,7 +57,7 @@ def gap_seconds(later: Column, earlier: Column) -> Column:
     return (later - earlier).cast("decimal(20,6)")
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
@@ -119,7 +119,7 @@ def _near_predecessors(
     if bucket_micros <= reach_micros:
         raise ValueError("bucket_seconds must exceed the reach")
     g = groups.withColumn(M, micros)
-    own = _floor_div(F.col(M), bucket_micros)
+    own = floor_div(F.col(M), bucket_micros)
     # Rows in the last `reach` of a bucket are also placed in the next bucket.
     near_end = (own + 1) * F.lit(bucket_micros) - F.col(M) <= F.lit(reach_micros)
     g = g.withColumn("_own", own).withColumn(
@@ -151,7 +151,7 @@ def _exact_predecessors(
     NULL-time groups form one more bucket after all timed ones, so the first of them gets the
     key's latest timed time from the per-bucket table and the others get NULL.
     """
-    bucket = F.coalesce(_floor_div(micros, bucket_seconds * MICROS), F.lit(NULL_BUCKET))
+    bucket = F.coalesce(floor_div(micros, bucket_seconds * MICROS), F.lit(NULL_BUCKET))
     g = groups.withColumn(BUCKET, bucket)
     w = Window.partitionBy(KEY, BUCKET).orderBy(*_order_columns(order, split))
     g = g.withColumn(PREV, F.lag(T).over(w)).withColumn("_first_in_bucket", F.row_number().over(w) == 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def fresh_database(spark: SparkSession, prefix: str = "cartwheel") -> str:
     location = scratch_path(spark, name)
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the scratch folder and read from there, so nothing before it runs again."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
