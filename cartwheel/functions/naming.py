@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Ends of table names kept for the stage and the backup of a table that files are loaded into.
-RESERVED_SUFFIXES = ("__stage", "__old")
-
 
 def source_table_name(path: Column) -> Column:
     """The file name without its folder and without its last extension; case is kept."""
@@ -16,8 +13,8 @@ def source_table_name(path: Column) -> Column:
 
 
 def is_safe_table_name(name: Column) -> Column:
-    """True for names of ASCII letters, digits and underscores without a reserved end."""
-    return name.rlike(r"^[A-Za-z0-9_]+$") & ~F.lower(name).rlike(f"({'|'.join(RESERVED_SUFFIXES)})$")
+    """True for names of ASCII letters, digits and underscores."""
+    return name.rlike(r"^[A-Za-z0-9_]+\z")
 
 
 def is_direct_csv(path: Column) -> Column:

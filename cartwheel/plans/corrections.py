@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import repeats
 from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY
-from cartwheel.sources import catalog, workspace
+from cartwheel.sources import catalog, versions, workspace
 from cartwheel.sources.catalog import qualified
 
 
@@ -41,34 +41,47 @@ def _law(expected: int):
     return check
 
 
+Publisher = Callable[[DataFrame, DataFrame, Callable[[DataFrame], None]], None]
+
+
 def correct_month(
-    spark: SparkSession, database: str | None, month: str, corrected: DataFrame, months: Sequence[str], target: str = "customers"
+    spark: SparkSession,
+    database: str | None,
+    month: str,
+    corrected: DataFrame,
+    months: Sequence[str],
+    target: str = "customers",
+    publisher: Publisher | None = None,
 ) -> DataFrame:
     """Replaces the table ``month`` by ``corrected`` and brings the deduplicated ``target`` up to date.
 
     ``target`` then holds what repeat removal keeps from all ``months``. Whether a row is kept depends
     only on rows with its key, so only keys whose rows differ between the two exports are worked out
-    again, from the raw rows of all months: rows of other months can come back or go.
+    again, from the raw rows of all months: rows of other months can come back or go. A month that
+    doesn't exist yet is a new one.
 
     Returns the changes of ``target``, one row for each distinct event whose number of copies differs
     (see ``changed_rows``). Nothing is published unless the rows before, plus those added, less those
     removed, equal the rows after. The month is replaced last: a job stopped before that can run again.
+    ``publisher`` gets the new rows, the changes and the check, if ``target`` isn't to be written whole.
     """
     name, table = qualified(database, target), qualified(database, month)
-    catalog.recover(spark, name)
-    catalog.recover(spark, table)
     corrected = workspace.stored(corrected.select(*EVENT_COLUMNS), "corrected")
-    current, old = spark.table(name), spark.table(table)
+    current = spark.table(name)
+    old = spark.table(table) if catalog.exists(spark, table) else corrected.limit(0)
     keys = workspace.stored(changed_rows(old, corrected).select(*EVENT_KEY).distinct(), "changed-keys")
     others = [spark.table(qualified(database, m)).select(*EVENT_COLUMNS) for m in months if m != month]
     raw = reduce(DataFrame.unionByName, [_of_keys(events, keys, "left_semi") for events in [*others, corrected]])
     again = workspace.stored(repeats.dedup_events(raw), "recomputed")
     changes = workspace.stored(changed_rows(_of_keys(current, keys, "left_semi"), again), "changes")
     signed = F.when(F.col("change") == "added", F.col("copies")).otherwise(-F.col("copies"))
-    difference = changes.agg(F.coalesce(F.sum(signed), F.lit(0))).first()[0]
-    corrected_rows = _of_keys(current, keys, "left_anti").unionByName(again)
-    catalog.publish(spark, corrected_rows, name, check=_law(current.count() + difference))
-    catalog.publish(spark, corrected, table)
+    check = _law(current.count() + changes.agg(F.coalesce(F.sum(signed), F.lit(0))).first()[0])
+    rows = _of_keys(current, keys, "left_anti").unionByName(again, allowMissingColumns=True)
+    if publisher:
+        publisher(rows, changes, check)
+    else:
+        versions.publish(spark, rows, name, check)
+    versions.publish(spark, corrected, table)
     return changes
 
 

@@ -1,8 +1,8 @@
 """Batch jobs that load, unite, clean, enrich and publish catalog tables.
 
 Every job works inside one database of the session catalog and returns its report as a small
-DataFrame. Jobs raise instead of publishing a bad result: a table appears under its final name
-only after a complete, checked write (see ``sources.catalog``).
+DataFrame. Jobs raise instead of publishing a bad result: readers see new content only after a
+complete, checked write, and never miss a table (see ``sources.versions``).
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from cartwheel.functions import casts
 from cartwheel.operators import audits, csv_records, items, repeats
 from cartwheel.plans import ingest
-from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, ITEM_COLUMNS, MONTH_TABLES, TIME
-from cartwheel.sources import catalog, text_files, workspace
+from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, ITEM_COLUMNS, ITEM_KEY, MONTH_TABLES, TIME
+from cartwheel.sources import catalog, text_files, versions, workspace
 from cartwheel.sources.catalog import qualified
 
 
@@ -107,6 +107,9 @@ def _file_rows(spark: SparkSession, staged: _Staged, table_name: str, header: li
     return rows.select(*cols)
 
 
+LOAD_REPORT = "table_name string, status string, csv_lines bigint, table_rows bigint, file_name string"
+
+
 def _load_report(spark: SparkSession, lines: DataFrame, outcome: dict[str, tuple[str, str]], database: str | None) -> DataFrame:
     """``table_name``, ``status``, ``csv_lines``, ``table_rows`` for each considered file."""
     line_counts = lines.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("csv_lines"))
@@ -134,7 +137,7 @@ def load_directory(
 ) -> DataFrame:
     """Loads each CSV file lying directly in ``folder`` into its own typed table.
 
-    Picks files ending in lower-case ``.csv`` with a safe, case-unique table name (the file
+    Picks files ending in lower-case ``.csv`` with a valid, case-unique table name (the file
     name without extension); skips those whose table exists. Known columns are typed; other
     columns keep their text after NULL-token mapping. A file with a value that cannot be typed
     gets no table at all; the others still load, then ``LoadError`` is raised (carrying the
@@ -150,7 +153,7 @@ def load_directory(
             outcome[r["file_name"]] = (r["table_name"], "skipped")
         else:
             todo[r["file_name"]] = r["table_name"]
-    lines = text_files.read_lines(spark, folder)
+    lines = text_files.read_lines(spark, folder, [r["file_name"] for r in chosen])
     if todo:
         staged = _stage_files(spark, lines.where(F.col("file_name").isin(list(todo))), todo)
         for f, t in todo.items():
@@ -158,10 +161,10 @@ def load_directory(
                 outcome[f] = (t, "failed")
                 continue
             target = qualified(database, t)
-            catalog.publish(spark, _file_rows(spark, staged, t, staged.headers[f]), target, suffixes=catalog.FILE_TABLES)
+            versions.publish(spark, _file_rows(spark, staged, t, staged.headers[f]), target)
             outcome[f] = (t, "loaded")
     report = _load_report(spark, lines, outcome, database) if outcome else spark.createDataFrame(
-        [], "table_name string, status string, csv_lines bigint, table_rows bigint, file_name string"
+        [], LOAD_REPORT
     )
     failed = [f for f, (_, s) in outcome.items() if s == "failed"]
     if failed and fail_on_error:
@@ -177,12 +180,12 @@ def load_events(spark: SparkSession, folder: str, file_name: str, database: str
     report row of the file.
     """
     table = naming_of(file_name)
-    lines = text_files.read_lines(spark, folder).where(F.col("file_name") == file_name)
+    lines = text_files.read_lines(spark, folder, [file_name])
     staged = _stage_files(spark, lines, {file_name: table})
     outcome = {file_name: (table, "failed" if file_name in staged.failed else "loaded")}
     if file_name not in staged.failed:
         rows = _file_rows(spark, staged, table, staged.headers[file_name]).select(*EVENT_COLUMNS)
-        catalog.publish(spark, rows, qualified(database, table), suffixes=catalog.FILE_TABLES)
+        versions.publish(spark, rows, qualified(database, table))
     report = _load_report(spark, lines, outcome, database)
     if file_name in staged.failed:
         raise LoadError([file_name], report)
@@ -211,8 +214,9 @@ def load_items(
     it is reported as failed and the other files load. Returns the load report.
     """
     target = qualified(database, table)
-    lines = text_files.read_lines(spark, folder).where(F.col("file_name").rlike(pattern))
-    files = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
+    found = text_files.list_files(spark, folder).where(F.col("file_name").rlike(pattern))
+    files = [r["file_name"] for r in found.collect()]
+    lines = text_files.read_lines(spark, folder, files)
     if catalog.exists(spark, target):
         outcome = {f: (table, "skipped") for f in files}
         return _load_report(spark, lines, outcome, database)
@@ -221,7 +225,7 @@ def load_items(
     if staged.failed and fail_on_error:
         raise LoadError(staged.failed, _load_report(spark, lines, {f: (table, "failed") for f in staged.failed}, database))
     if len(staged.failed) < len(files):
-        catalog.publish(spark, staged.read(spark).select(*ITEM_COLUMNS), target, suffixes=catalog.FILE_TABLES)
+        versions.publish(spark, staged.read(spark).select(*ITEM_COLUMNS), target)
     return _load_report(spark, lines, outcome, database)
 
 
@@ -243,7 +247,7 @@ def union_months(
     _require(spark, names)
     sources = {m: spark.table(n) for m, n in zip(months, names)}
     target_name = qualified(database, target)
-    catalog.publish(spark, reduce(DataFrame.unionByName, [s.select(*EVENT_COLUMNS) for s in sources.values()]), target_name)
+    versions.publish(spark, reduce(DataFrame.unionByName, [s.select(*EVENT_COLUMNS) for s in sources.values()]), target_name)
     return _settled(audits.union_report(sources, spark.table(target_name)))
 
 
@@ -277,12 +281,12 @@ def dedup_customers(
     name = qualified(database, table)
     catalog.recover(spark, name)
     _require(spark, [name])
-    if resume and catalog.property_of(spark, name, DEDUPLICATED) == "true":
+    if resume and catalog.property_of(spark, versions.current_version(spark, name) or name, DEDUPLICATED) == "true":
         published = spark.table(name)
         return _dedup_report(published.count(), published)
     before = spark.table(name).count()
     deduped = repeats.dedup_events(spark.table(name).select(*EVENT_COLUMNS))
-    catalog.publish(spark, deduped, name, properties={DEDUPLICATED: "true"})
+    versions.publish(spark, deduped, name, properties={DEDUPLICATED: "true"})
     return _dedup_report(before, spark.table(name))
 
 
@@ -313,11 +317,47 @@ def enrich_events(
     _require(spark, [c, i])
     events = spark.table(c).select(*EVENT_COLUMNS)
     before = events.count()
-    catalog.publish(spark, items.enrich(events, spark.table(i)), c, keep_backup=True, check=_same_count(before))
+    versions.publish(spark, items.enrich(events, spark.table(i)), c, _same_count(before), c + catalog.BACKUP_SUFFIX)
     catalogue = spark.table(i).agg(F.count("*").alias("item_rows"), F.count_distinct("product_id").alias("item_products"))
     return _settled(audits.match_rate(spark.table(c)).crossJoin(catalogue))
 
 
+def refresh_items(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    pattern: str = r"^item_[^/]*\.csv$",
+    items_table: str = "items",
+    customers: str = "customers",
+) -> dict[str, DataFrame]:
+    """Takes in new item files, then gives every row of ``customers`` its product's current item.
+
+    A product in the accepted files (NULL counts as one) is from then on described by their rows
+    alone; other products keep theirs. A file with a value that can't be typed is reported and left
+    out whole. ``customers`` keeps its rows and event columns, and its version before stays as
+    ``customers_old``. Taking in the same files again changes nothing.
+
+    Returns ``load`` (the load report) and ``items`` (``item_rows`` and ``item_products`` afterwards).
+    """
+    i = qualified(database, items_table)
+    _require(spark, [i, qualified(database, customers)])
+    names = text_files.list_files(spark, folder).where(F.col("file_name").rlike(pattern)).collect()
+    files = {r["file_name"]: items_table for r in names}
+    lines = text_files.read_lines(spark, folder, list(files))
+    outcome = {}
+    if files:
+        staged = _stage_files(spark, lines, files)
+        outcome = {f: (items_table, "failed" if f in staged.failed else "loaded") for f in files}
+        if len(staged.failed) < len(files):
+            delivered = staged.read(spark).select(*ITEM_COLUMNS)
+            products = delivered.select(F.col(ITEM_KEY).alias("_delivered")).distinct()
+            others = spark.table(i).select(*ITEM_COLUMNS).join(products, F.col(ITEM_KEY).eqNullSafe(F.col("_delivered")), "left_anti")
+            versions.publish(spark, others.unionByName(delivered), i)
+    report = enrich_events(spark, database, customers, items_table)
+    load = _load_report(spark, lines, outcome, database) if outcome else spark.createDataFrame([], LOAD_REPORT)
+    return {"load": load, "items": report.select("item_rows", "item_products")}
+
+
 def run_from_months(spark: SparkSession, database: str | None = None, items_table: str = "items") -> dict[str, DataFrame]:
     """Union, repeat removal and enrichment, publishing ``customers`` after each stage.
 
@@ -359,7 +399,7 @@ def run_from_csv(spark: SparkSession, folder: str, database: str | None = None)
         raise MissingTable("no event table was loaded")
     united = reduce(DataFrame.unionByName, [spark.table(t).select(*EVENT_COLUMNS) for t in tables])
     target = qualified(database, "customers")
-    catalog.publish(spark, united, target)
+    versions.publish(spark, united, target)
     reports["union"] = _settled(audits.row_count(spark.table(target), "rows"))
     reports["dedup"] = dedup_customers(spark, database)
     reports["enrich"] = enrich_events(spark, database)

@@ -15,37 +15,23 @@ table. A job stopped between those steps is repaired by ``recover``, which every
 job runs first: it restores ``<name>_old`` when ``<name>`` is missing and drops the stage.
 One writer per table is assumed.
 
-``<name>_old`` and ``<name>_stage`` belong to ``<name>``. Tables named after files can have such
-names themselves, so jobs that load files pass ``FILE_TABLES``: names that no file's table gets.
+``<name>_old`` and ``<name>_stage`` belong to ``<name>``. Tables named after files can have such names
+themselves, so files are loaded with ``sources.versions``, which needs no names beside a table's own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions import naming
-
 MODES = {"replace": "overwrite", "append": "append", "ignore": "ignore"}
 STAGE_SUFFIX = "_stage"
 BACKUP_SUFFIX = "_old"
 
 
-class Suffixes(NamedTuple):
-    """What the names of a table's stage and backup add to its own."""
-
-    stage: str = STAGE_SUFFIX
-    backup: str = BACKUP_SUFFIX
-
-
-JOB_TABLES = Suffixes()
-FILE_TABLES = Suffixes(*naming.RESERVED_SUFFIXES)
-
-
 def qualified(database: str | None, name: str) -> str:
     return f"{database}.{name}" if database else name
 
@@ -70,9 +56,9 @@ def write_table(df: DataFrame, table: str, mode: str = "replace") -> None:
     df.write.mode(MODES[mode]).format("parquet").saveAsTable(table)
 
 
-def recover(spark: SparkSession, table: str, suffixes: Suffixes = JOB_TABLES) -> bool:
+def recover(spark: SparkSession, table: str) -> bool:
     """Repairs a swap stopped half way; returns True when the backup was restored."""
-    stage, backup = table + suffixes.stage, table + suffixes.backup
+    stage, backup = table + STAGE_SUFFIX, table + BACKUP_SUFFIX
     restored = False
     if not exists(spark, table) and exists(spark, backup):
         rename(spark, backup, table)
@@ -92,7 +78,6 @@ def publish(
     keep_backup: bool = False,
     check: Callable[[DataFrame], None] | None = None,
     properties: dict[str, str] | None = None,
-    suffixes: Suffixes = JOB_TABLES,
 ) -> None:
     """Replaces ``table`` by ``df`` through a complete staged write and two renames.
 
@@ -100,8 +85,8 @@ def publish(
     the swap; the live table is then untouched and the stage is dropped. ``properties`` are
     set on the new table (they travel with it through the renames).
     """
-    stage, backup = table + suffixes.stage, table + suffixes.backup
-    recover(spark, table, suffixes)
+    stage, backup = table + STAGE_SUFFIX, table + BACKUP_SUFFIX
+    recover(spark, table)
     df.write.mode("overwrite").format("parquet").saveAsTable(stage)
     if properties:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import items, repeats
 from cartwheel.plans import cleaning, jobs, scenarios
 from cartwheel.schema import EVENT_SCHEMA, MONTH_TABLES
-from cartwheel.sources import catalog, jdbc, tables, workspace
+from cartwheel.sources import catalog, jdbc, tables, text_files, workspace
 from cartwheel.sources.catalog import qualified
 from cartwheel.streaming import events as streams
 from tests.conftest import data_dir, rows_of_spark
@@ -150,9 +150,23 @@ def test_tables_named_like_backups_and_stages_survive_other_loads(spark):
     jobs.load_directory(spark, write_files({"sales_old.csv": GOOD, "sales_stage.csv": GOOD}), db)
     folder = write_files({"sales.csv": GOOD, "sales_old.csv": GOOD, "sales_stage.csv": GOOD, "sales__old.csv": GOOD})
     report = jobs.load_directory(spark, folder, db)
-    assert {r["table_name"]: r["status"] for r in report.collect()} == {"sales": "loaded", "sales_old": "skipped", "sales_stage": "skipped"}
+    assert {r["table_name"]: r["status"] for r in report.collect()} == {"sales": "loaded", "sales__old": "loaded", "sales_old": "skipped", "sales_stage": "skipped"}
     jobs.load_events(spark, folder, "sales.csv", db)
-    assert [spark.table(qualified(db, t)).count() for t in ("sales", "sales_old", "sales_stage")] == [1, 1, 1]
+    assert [spark.table(qualified(db, t)).count() for t in ("sales", "sales_old", "sales_stage", "sales__old")] == [1, 1, 1, 1]
+
+
+def test_only_the_chosen_files_are_read(spark):
+    names = ["_x.csv", "y[1]{a}*.csv", "_sub/.z.csv", "other.csv"]
+    folder = write_files({name: f"a,b\n{name},2\n" for name in names})
+    assert [r["file_name"] for r in text_files.list_files(spark, folder).collect()] == sorted(names)
+    for chosen in ([names[0]], names[1:3], [], ["missing.csv", "other.csv"]):
+        lines = text_files.read_lines(spark, folder, chosen).where("line_no = 2").collect()
+        assert sorted((r["file_name"], r["line"]) for r in lines) == sorted((n, n + ",2") for n in chosen if n in names)
+    opened = text_files.read_lines(spark, folder, ["other.csv"]).inputFiles()
+    assert [path.rsplit("/", 1)[1] for path in opened] == ["other.csv"]
+    db = workspace.fresh_database(spark)
+    report = jobs.load_directory(spark, write_files({"_x.csv": GOOD, "x.csv": GOOD}), db)
+    assert {r["table_name"]: r["table_rows"] for r in report.collect()} == {"_x": 1, "x": 1}
 
 
 def test_windows_files_in_a_folder_with_odd_characters(spark):
@@ -288,3 +302,25 @@ def test_repeat_removal_reads_its_input_once(spark):
         final = plan.split("== Initial Plan ==")[0]
         assert final.count("FileScan parquet") == 4, final
         assert "ReusedExchange" in final
+
+
+def test_new_items_replace_those_of_their_products(spark):
+    db = workspace.fresh_database(spark)
+    event = "timestamp'2023-01-01', 'view', {}, 1.00BD, 1L, 's'"
+    spark.sql(" UNION ALL ".join("SELECT " + event.format(p) for p in ("1", "2", "2", "3", "NULL"))).toDF(*EVENT_SCHEMA.names).write.saveAsTable(f"{db}.customers")
+    rows = [(1, 10, "old.one", "a"), (2, 20, "old.two", "b"), (2, 21, "old.two", "b"), (None, 5, "old.none", None)]
+    catalog.write_table(spark.createDataFrame(rows, "product_id int, category_id long, category_code string, brand string"), f"{db}.items")
+    head = "product_id,category_id,category_code,brand\n"
+    # Made-up item files: the second has a bad value.
+    folder = write_files({"item_1.csv": head + "2,22,new.two,\n2,22,new.two,\n,6,new.none,\n4,40,new.four,d\n", "item_2.csv": head + "1,1.5,x,y\n", "a.csv": GOOD})
+    for _ in range(2):
+        reports = jobs.refresh_items(spark, folder, db)
+        assert {r["file_name"]: r["status"] for r in reports["load"].collect()} == {"item_1.csv": "loaded", "item_2.csv": "failed"}
+        assert tuple(reports["items"].first()) == (5, 3)
+        items_now = sorted(tuple(r) for r in spark.table(f"{db}.items").where("product_id IS NOT NULL").collect())
+        assert items_now == [(1, 10, "old.one", "a"), (2, 22, "new.two", None), (2, 22, "new.two", None), (4, 40, "new.four", "d")]
+        got = sorted((r["product_id"] or 0, r["category_code"], r["brand"]) for r in spark.table(f"{db}.customers").collect())
+        assert got == [(0, None, None), (1, "old.one", "a"), (2, "new.two", None), (2, "new.two", None), (3, None, None)]
+        assert spark.table(f"{db}.customers_old").count() == 5
+    before = jobs.refresh_items(spark, write_files({"a.csv": GOOD}), db)
+    assert before["load"].collect() == [] and spark.table(f"{db}.items").count() == 5
