@@ -177,21 +177,13 @@ def _null_time_groups(groups: DataFrame, order: Sequence[str]) -> DataFrame:
     """NULL-time groups of ``_tie_groups`` with ``_first`` and ``_key_max``.
 
     ``_first`` marks the group holding the key's first NULL-time row and ``_key_max`` is the
-    key's latest non-NULL time (NULL when the key has no timed row). The keys with NULL-time
-    rows are joined (not semi-joined, which Spark would push into a new scan) to the timed
-    groups of the same aggregation.
+    key's latest non-NULL time (NULL when the key has no timed row). Latest times are found before
+    the shuffle, so each task sends one row for a key, however many events it has.
     """
     nulls = _branch(groups, timed=False)
     first = Window.partitionBy(KEY).orderBy(*[F.col(c).asc_nulls_last() for c in order], PART)
     nulls = nulls.withColumn("_first", F.row_number().over(first) == 1)
-    keys = nulls.select(KEY).distinct()
-    latest = (
-        _branch(groups, timed=True)
-        .select(KEY, T)
-        .join(keys, KEY)
-        .groupBy(KEY)
-        .agg(F.max(T).alias("_key_max"))
-    )
+    latest = _branch(groups, timed=True).groupBy(KEY).agg(F.max(T).alias("_key_max"))
     return nulls.join(latest, KEY, "left")
 
 

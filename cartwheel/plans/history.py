@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import repeats
-from cartwheel.plans import corrections, scenarios
-from cartwheel.schema import EVENT_COLUMNS, MONTH_TABLES
-from cartwheel.sources import month_partitions, tables, versions, workspace
+from cartwheel.plans import corrections
+from cartwheel.schema import EVENT_COLUMNS
+from cartwheel.sources import month_partitions, versions
 from cartwheel.sources.catalog import qualified
 
 
@@ -44,12 +44,3 @@ def add_month(
     count = lambda side: F.coalesce(F.col(f"{side}.rows"), F.lit(0)).alias(f"rows_{'before' if side == 'old' else 'after'}")
     first = F.when(F.col("month") != month_partitions.NO_MONTH, F.to_date(F.concat("month", F.lit("-01"))))
     return both.select(first.alias("month"), count("old"), count("new"), (~F.col("old.files").eqNullSafe(F.col("new.files"))).alias("rewritten"))
-
-
-def partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
-    """October to December stored by month, then January added."""
-    *earlier, last = MONTH_TABLES
-    db = workspace.fresh_database(spark)
-    scenarios.register_tables(spark, db, folder, earlier)
-    start_history(spark, db, earlier)
-    return add_month(spark, db, last, tables.read_table(spark, folder, last), MONTH_TABLES)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cartwheel.functions import casts
 from cartwheel.operators import audits, csv_records, items, repeats
 from cartwheel.plans import ingest
-from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, ITEM_COLUMNS, ITEM_KEY, MONTH_TABLES, TIME
+from cartwheel.schema import EVENT_COLUMNS, ITEM_COLUMNS, ITEM_KEY, MONTH_TABLES
 from cartwheel.sources import catalog, text_files, versions, workspace
 from cartwheel.sources.catalog import qualified
 
@@ -404,75 +404,3 @@ def run_from_csv(spark: SparkSession, folder: str, database: str | None = None)
     reports["dedup"] = dedup_customers(spark, database)
     reports["enrich"] = enrich_events(spark, database)
     return reports
-
-
-# ---------------------------------------------------------------- incremental months
-
-
-HISTORY = "customers_history"
-
-
-def start_incremental(
-    spark: SparkSession, database: str | None, months: Sequence[str], target: str = "customers"
-) -> None:
-    """Publishes ``target`` as the deduplicated union of ``months`` and keeps their raw rows.
-
-    The raw rows (``customers_history``) are what later appends need: a new row's predecessor
-    may be a row that repeat removal dropped earlier.
-    """
-    raw = reduce(DataFrame.unionByName, [spark.table(qualified(database, m)).select(*EVENT_COLUMNS) for m in months])
-    catalog.publish(spark, raw, qualified(database, HISTORY))
-    history = spark.table(qualified(database, HISTORY))
-    catalog.publish(spark, repeats.dedup_events(history), qualified(database, target))
-
-
-def append_month(
-    spark: SparkSession, database: str | None, month: str, target: str = "customers"
-) -> DataFrame:
-    """Merges a new month into a deduplicated ``target`` as if all months were deduplicated at once.
-
-    Only keys that occur in the new month can change, and only from the new month's earliest
-    time on: a row's fate depends on its predecessor alone, so an older row keeps its fate. For
-    those keys the rows from one second before that time are recomputed from the raw history
-    (a new row's predecessor may be an old row removed earlier, and a late row may fall inside
-    an old chain), together with each key's latest earlier timed row, which settles whether
-    its first NULL-time row goes. The history is read only from that point on, which Parquet
-    row-group statistics turn into skipped reads when the history is stored in time order.
-    Returns ``rows_before``, ``rows_added`` and ``rows_removed`` of ``target``.
-    """
-    t, h = qualified(database, target), qualified(database, HISTORY)
-    new = spark.table(qualified(database, month)).select(*EVENT_COLUMNS)
-    start = new.agg(F.min(TIME)).first()[0]
-    key = F.struct(*EVENT_KEY)
-    touched = new.select(key.alias("_key")).distinct()
-
-    def of_touched(df: DataFrame) -> DataFrame:
-        return df.withColumn("_key", key).join(touched, "_key", "left_semi").drop("_key")
-
-    current, history = spark.table(t), spark.table(h)
-    if start is None:
-        changed_from = F.lit(True)
-        context = of_touched(history)
-    else:
-        changed_from = F.col(TIME).isNull() | (F.col(TIME) >= F.lit(start))
-        reach = F.lit(start) - F.expr("INTERVAL 1 SECOND")
-        recent = of_touched(history.where(F.col(TIME).isNull() | (F.col(TIME) >= reach)))
-        earlier = of_touched(history.where(F.col(TIME) < reach))
-        latest = (
-            earlier.groupBy(*EVENT_KEY)
-            .agg(F.max(TIME).alias(TIME))
-            .select(*EVENT_COLUMNS)
-        )
-        context = recent.unionByName(latest)
-    recomputed = repeats.dedup_events(context.unionByName(new)).where(changed_from)
-    old_touched = of_touched(current).where(changed_from)
-    untouched = current.withColumn("_key", key).join(touched, "_key", "left_anti").drop("_key")
-    merged = untouched.unionByName(of_touched(current).where(~changed_from)).unionByName(recomputed)
-    before = current.count()
-    removed = old_touched.exceptAll(recomputed).count()
-    added = recomputed.exceptAll(old_touched).count()
-    catalog.publish(spark, merged, t)
-    catalog.publish(spark, spark.table(h).unionByName(new), h)
-    return spark.createDataFrame(
-        [(before, added, removed)], "rows_before bigint, rows_added bigint, rows_removed bigint"
-    )

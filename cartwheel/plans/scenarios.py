@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import repeats
-from cartwheel.plans import jobs
+from cartwheel.plans import history, jobs
 from cartwheel.schema import EVENT_COLUMNS, MONTH_TABLES
 from cartwheel.sources import catalog, jdbc, tables, workspace
 from cartwheel.sources.catalog import qualified
@@ -101,10 +101,21 @@ def rerun_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicates October to December, then merges January incrementally."""
-    db = _months_db(spark, folder)
-    jobs.start_incremental(spark, db, MONTH_TABLES[:3])
-    jobs.append_month(spark, db, MONTH_TABLES[3])
-    return spark.table(qualified(db, "customers"))
+    db, _ = _with_january(spark, folder)
+    return spark.table(qualified(db, "customers")).select(*EVENT_COLUMNS)
+
+
+def partitioned_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months' files are written anew when January is added to customers stored by month."""
+    return _with_january(spark, folder)[1]
+
+
+def _with_january(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    *earlier, last = MONTH_TABLES
+    db = workspace.fresh_database(spark)
+    register_tables(spark, db, folder, earlier)
+    history.start_history(spark, db, earlier)
+    return db, history.add_month(spark, db, last, tables.read_table(spark, folder, last), MONTH_TABLES)
 
 
 def embedded_jdbc_url() -> str:
@@ -116,7 +127,7 @@ def jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the united months to a database table by URL and reads it back."""
     url = embedded_jdbc_url()
     jdbc.write_jdbc(tables.month_events(spark, folder), url, "customers", "replace")
-    return jdbc.read_jdbc(spark, url, "customers").select(*EVENT_COLUMNS)
+    return jdbc.read_jdbc_parallel(spark, url, "customers", "user_id", 8).select(*EVENT_COLUMNS)
 
 
 def jdbc_read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,5 +136,5 @@ def jdbc_read_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     url = embedded_jdbc_url()
     events = tables.month_events(spark, folder)
     jdbc.write_jdbc(events, url, "customers", "replace")
-    lo, hi = events.agg(F.percentile_approx("user_id", [0.1, 0.9])).first()[0]
+    lo, hi = events.agg(F.percentile_approx("user_id", [0.1, 0.9])).first()[0] or (0, 1)
     return jdbc.read_jdbc_ranges(spark, url, "customers", "user_id", lo, hi, 8).select(*EVENT_COLUMNS)

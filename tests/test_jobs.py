@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import items, repeats
-from cartwheel.plans import cleaning, jobs, scenarios
-from cartwheel.schema import EVENT_SCHEMA, MONTH_TABLES
+from cartwheel.plans import cleaning, history, jobs, scenarios
+from cartwheel.schema import EVENT_COLUMNS, EVENT_SCHEMA, MONTH_TABLES
 from cartwheel.sources import catalog, jdbc, tables, text_files, workspace
 from cartwheel.sources.catalog import qualified
 from cartwheel.streaming import events as streams
@@ -204,6 +204,21 @@ def test_jdbc_round_trip_and_ranges(spark):
     assert jdbc.read_jdbc(spark, url, "customers").count() == events.count() + 5
 
 
+def test_empty_inputs(spark):
+    url = scenarios.embedded_jdbc_url()
+    none = spark.createDataFrame([], EVENT_SCHEMA)
+    jdbc.write_jdbc(none, url, "customers", "replace")
+    assert jdbc.read_jdbc_parallel(spark, url, "customers", "user_id", 4).count() == 0
+    jdbc.write_jdbc(tables.month_events(spark, data_dir("odd")), url, "customers", "replace")
+    assert jdbc.read_jdbc_parallel(spark, url, "customers", "user_id", 4).rdd.getNumPartitions() == 4
+    root = workspace.scratch_path(spark, "timeless")
+    spark.createDataFrame([(None, "view", 1, None, 1, "s")], EVENT_SCHEMA).write.parquet(root + "/landing")
+    source = spark.readStream.schema(EVENT_SCHEMA).parquet(root + "/landing")
+    streams.dedup_stream(source, root + "/store", root + "/kept", root + "/cp").awaitTermination()
+    assert streams.read_result(spark, root + "/kept", EVENT_SCHEMA).collect() == []
+    assert jobs.load_directory(spark, write_files({}), workspace.fresh_database(spark)).collect() == []
+
+
 def test_streams_equal_batch_results_across_restarts(spark):
     folder = data_dir("odd")
     root = workspace.scratch_path(spark, "test-stream")
@@ -261,11 +276,10 @@ def test_incremental_month_with_late_rows_and_null_times(spark):
     new = [ev(1, 2999.8), ev(2, None), ev(3, None), ev(4, 3600.5), ev(5, 3700)]
     db = workspace.fresh_database(spark)
     catalog.write_table(spark.createDataFrame(old, EVENT_SCHEMA), qualified(db, "m1"))
-    catalog.write_table(spark.createDataFrame(new, EVENT_SCHEMA), qualified(db, "m2"))
-    jobs.start_incremental(spark, db, ["m1"])
-    report = jobs.append_month(spark, db, "m2").first()
+    history.start_history(spark, db, ["m1"])
+    report = history.add_month(spark, db, "m2", spark.createDataFrame(new, EVENT_SCHEMA), ["m1", "m2"]).where("month = '2022-12-01'").first()
     expected = repeats.dedup_events(spark.createDataFrame(old + new, EVENT_SCHEMA))
-    assert same_rows(spark.table(qualified(db, "customers")), expected)
+    assert same_rows(spark.table(qualified(db, "customers")).select(*EVENT_COLUMNS), expected)
     assert report["rows_before"] == 4
 
 
