@@ -31,7 +31,8 @@ from cartwheel.sources.workspace import scratch_path
 
 SEGMENT_TOKENS = 1 << 18
 RANK_STEP = 512
-MEMO_WORDS = 700_000
+#: Words remembered by each Python worker, twice, in about 50 MB.
+MEMO_WORDS = 150_000
 SEGMENT = "shard int, ahead long, n_tokens long, doc_ids array<long>, lengths array<long>, codes binary"
 
 
@@ -94,42 +95,57 @@ def unpack(codes: bytes) -> np.ndarray:
 
 
 class WordEncoder(dict):
-    """Ids (as little-endian 32-bit bytes) of the words met so far.
+    """Ids (as little-endian 32-bit bytes) of the lower-case words met lately.
 
-    The vocabulary's splitter never joins characters across blanks or line ends, so a text's
-    ids are those of its words in a row. It parts letters from the punctuation after them, so
-    those are looked up apart, and Latin letters go straight to the merge model.
+    For tokenizers that lower-case texts and never join characters across blanks or line ends, a
+    text's ids are those of its words in a row. Letters and the punctuation after them are looked up
+    apart, and Latin letters go straight to the merge model. Whether a tokenizer is of that kind is
+    tried out on a few texts; any other one gets whole texts.
     """
 
     letters = re.compile(r"[a-zß-öø-ÿ]+")
-    word = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    word = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]+)")
+    trials = ["The CAT, and the dog.", "A  b\nC d ", "Ünï É 12,5 (x) a-b it's", "aB Cd EF. aB", "1 2 3 \U0001f600 !? don't"]
 
     def __init__(self, path: str):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.by_word = all(self._words(text) == self._whole(text) for text in self.trials)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if self.letters.fullmatch(word):
-            plain = word if word.isascii() else self.as_bytes(word)[0][0]
-            ids = [t.id for t in self.model.tokenize(plain)]
-            coded = struct.pack(f"<{len(ids)}I", *ids)
-        elif parts := self.word.fullmatch(word):
-            coded = self[parts[1].lower()] + self[parts[2]]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            coded = struct.pack(f"<{len(ids)}I", *ids)
+        coded = self.older.get(word)
+        if coded is None:
+            if self.letters.fullmatch(word):
+                plain = word if word.isascii() else self.as_bytes(word)[0][0]
+                ids = [t.id for t in self.model.tokenize(plain)]
+                coded = struct.pack(f"<{len(ids)}I", *ids)
+            elif parts := self.word.fullmatch(word):
+                return self[parts[1]] + self[parts[2]]
+            else:
+                coded = self._whole(word)
         if len(self) > MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
         if len(word) < 64:
             self[word] = coded
         return coded
 
-    def encode(self, text: str) -> bytes:
+    def _words(self, text: str) -> bytes:
+        # These two change by what is around them, or into two characters.
+        if "\u03a3" not in text and "\u0130" not in text:
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def encode(self, text: str) -> bytes:
+        return self._words(text) if self.by_word else self._whole(text)
+
 
 _encoders: dict[str, WordEncoder] = {}
 

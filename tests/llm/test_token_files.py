@@ -54,3 +54,10 @@ def test_odd_rows(spark):
     got = write_and_read(spark, docs, PATH).orderBy("start").collect()
     assert [tuple(r) for r in got] == expected(sorted(((a, b) for a, b, _ in rows), key=lambda r: r[0]))
     assert write_and_read(spark, docs.limit(0), PATH).collect() == []
+
+
+def test_tokenizers_that_keep_capitals_get_whole_texts():
+    words = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "The CAT sat.  On\n THE mat"
+    assert not words.by_word and encoder(PATH).by_word
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
