@@ -124,18 +124,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
     A null text and a text without words have no shingles and no links. Rows with equal ids
     are one document per text: they share a component only if they are linked, and then each
-    is ``kept`` if its id is the smallest. Other columns of ``docs`` are ignored.
+    is ``kept`` if its id is the smallest. A null id is larger than any other, and a row with one is
+    ``kept`` if no row of its component has an id. Other columns of ``docs`` are ignored.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
     signed = stored(_sign(own, shingle_words).drop("text"), "signatures")
     # documents with equal sets are one node; the text of one of them stands for it
     nodes = stored(
-        signed.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.first("subkeys").alias("subkeys")),
+        signed.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("at"), F.first("subkeys").alias("subkeys")),
         "nodes",
     )
-    texts = (
-        own.join(nodes.select("node", "at.doc_id", "at.text_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
-    )
+    named = nodes.select("node", F.col("at.doc_id").alias("id"), F.col("at.text_hash").alias("hash"))
+    texts = own.join(named, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).dropDuplicates(["node"]).select("node", "text")
     members = stored(_shared_keys(nodes), "members")
     links, compared, groups = None, None, nodes.select("node", F.col("node").alias("group"))
     for turn in itertools.count():
