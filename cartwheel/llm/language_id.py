@@ -20,7 +20,6 @@ from cartwheel.sources.tables import read_table
 UNITS = 8
 STRETCH = 64
 SAMPLE_PER_LANGUAGE = 1500
-LANGUAGES = 64
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -143,18 +142,17 @@ class Network:
         return sums / np.maximum(lengths, 1)[:, None]
 
 
-def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, languages: int = LANGUAGES) -> Network | None:
+def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Network | None:
     """A network for the languages of ``labelled`` (``text``, ``lang``); none if there are none.
 
-    It learns from one stretch, at a random place, of at most ``per_language`` different texts of
-    each of the ``languages`` most frequent languages, so what the driver gets is bounded. Copies
-    of a text count once.
+    It learns every language of the labels, each from one stretch, at a random place, of at most
+    ``per_language`` different texts, so what the driver gets is bounded. Copies of a text count once.
     """
     known = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
     stretch = F.substring("text", place.cast("int"), F.lit(STRETCH))
     texts = stored(known.select("lang", F.xxhash64("text", F.lit(1)).alias("at"), stretch.alias("text")).distinct(), "stretches")
-    counts = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    counts = texts.groupBy("lang").count()
     # a few more than needed are drawn, so that only those are put in order
     drawn = texts.join(F.broadcast(counts), "lang").filter(F.shiftrightunsigned("at", 12) / F.lit(2.0**52) * F.col("count") < 1.2 * per_language)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
