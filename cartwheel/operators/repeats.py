@@ -359,6 +359,28 @@ def near_pairs_across(
     )
 
 
+def repeats_but_for(
+    df: DataFrame,
+    column: str,
+    key: Sequence[str],
+    time: str = TIME,
+    reach_seconds: int = 1,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Rows that repeat the row just before them within ``reach_seconds``, but for ``column``.
+
+    Rows with equal ``key`` (NULL equals NULL) are ordered by time and then ``column``, NULLs last;
+    NULL differs from any value. Rows without a time neither count nor are looked at.
+    """
+    timed = _timed(_tie_groups(df, key, time, [column], split=False))
+    near = _near_predecessors(
+        timed, micros_of(timed, df, time), [column], False, reach_seconds * MICROS, bucket_seconds, lagged=[column]
+    )
+    # Copies follow a row with the same value, so only the first row of each group can differ.
+    changed = near.where(F.col(PREV).isNotNull() & ~F.col("_prev_" + column).eqNullSafe(F.col(column)))
+    return changed.select(*_unpack(key, time), column)
+
+
 def exact_duplicate_groups(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Groups of rows equal in all ``columns`` (NULLs together) that occur more than once."""
     ordered = [c for c in columns if c != TIME] + ([TIME] if TIME in columns else [])

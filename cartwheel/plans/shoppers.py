@@ -5,7 +5,7 @@ Each function takes ``(spark, folder)``, where ``folder`` holds the stored table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import baskets, crawlers, repeats, segments
@@ -62,6 +62,49 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that users put in the cart and then neither bought nor took out.
+
+    One aggregation finds the last step of each user with each product. At equal times a purchase or
+    removal comes after a cart row, and the highest price after the others.
+    """
+    events = repeats.dedup_events(tables.month_events(spark, folder))
+    steps = events.where(
+        F.col("event_type").isin("cart", "remove_from_cart", "purchase")
+        & F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    last = F.max(F.struct("event_time", (F.col("event_type") != "cart").alias("settled"), "price")).alias("last")
+    left = steps.groupBy("user_id", "product_id").agg(last).where("NOT last.settled")
+    return left.select("user_id", "product_id", F.col("last.event_time").alias("carted_at"), "last.price")
+
+
+def returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month's new buyers, how many of them bought in that month and in each later one."""
+    events = repeats.dedup_events(tables.month_events(spark, folder))
+    bought = events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    month = F.trunc(F.to_date("event_time"), "month")
+    users = bought.groupBy("user_id").agg(F.min(month).alias("first_month"), F.collect_set(month).alias("months"))
+    buyers = users.select("first_month", F.explode("months").alias("month")).groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("buyers"))
+    # In their first month all of them bought.
+    everyone = F.max("buyers").over(Window.partitionBy("first_month"))
+    return buyers.withColumn("share", 100.0 * F.col("buyers") / everyone)
+
+
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's prices by day, with their events and those that repeat another but for the price."""
+    events = tables.month_events(spark, folder)
+    changed = repeats.repeats_but_for(events, "price", ["event_type", "product_id", "user_id", "user_session"])
+    parts = [
+        table.groupBy("product_id", F.to_date("event_time").alias("day"), "price").agg(
+            (F.count(F.lit(1)) * own).alias("events"), (F.count(F.lit(1)) * (1 - own)).alias("price_repeats")
+        )
+        for table, own in ((events, 1), (changed, 0))
+    ]
+    return parts[0].unionByName(parts[1]).groupBy("product_id", "day", "price").agg(
+        F.sum("events").alias("events"), F.sum("price_repeats").alias("price_repeats")
+    )
+
+
 CRAWLER_SESSIONS_SQL = """
 WITH events AS (
     SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_oct
@@ -119,3 +162,63 @@ SELECT period, start, category_code, count(*) AS purchases, count(DISTINCT user_
        coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue
 FROM periods GROUP BY period, start, category_code
 """
+
+ABANDONED_CARTS_SQL = """
+WITH events AS (
+    SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_oct
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_nov
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_dec
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2023_jan
+), kept AS (
+    SELECT * FROM events
+    WINDOW w AS (PARTITION BY event_type, product_id, price, user_id, user_session ORDER BY event_time NULLS LAST)
+    QUALIFY row_number() OVER w = 1 OR event_time - lag(event_time) OVER w > INTERVAL 1 SECOND
+        OR (event_time IS NULL AND lag(event_time) OVER w IS NULL)
+), steps AS (
+    SELECT *, event_time = max(event_time) OVER (PARTITION BY user_id, product_id) AS latest
+    FROM kept
+    WHERE event_type IN ('cart', 'remove_from_cart', 'purchase')
+      AND event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT user_id, product_id, any_value(event_time) AS carted_at, max(price) AS price
+FROM steps WHERE latest
+GROUP BY user_id, product_id HAVING bool_and(event_type = 'cart')
+"""
+
+RETURNING_BUYERS_SQL = """
+WITH events AS (
+    SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_oct
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_nov
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_dec
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2023_jan
+), kept AS (
+    SELECT * FROM events
+    WINDOW w AS (PARTITION BY event_type, product_id, price, user_id, user_session ORDER BY event_time NULLS LAST)
+    QUALIFY row_number() OVER w = 1 OR event_time - lag(event_time) OVER w > INTERVAL 1 SECOND
+        OR (event_time IS NULL AND lag(event_time) OVER w IS NULL)
+), bought AS (
+    SELECT DISTINCT user_id, date_trunc('month', event_time)::DATE AS month FROM kept
+    WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL
+), firsts AS (SELECT user_id, min(month) AS first_month FROM bought GROUP BY user_id
+), sizes AS (SELECT first_month, count(*) AS n FROM firsts GROUP BY first_month)
+SELECT first_month, month, count(*) AS buyers, 100.0::DOUBLE * count(*) / any_value(n) AS share
+FROM bought JOIN firsts USING (user_id) JOIN sizes USING (first_month)
+GROUP BY first_month, month
+"""
+
+PRICE_DRIFT_SQL = """
+WITH events AS (
+    SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_oct
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_nov
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2022_dec
+    UNION ALL SELECT event_time, event_type, product_id, price, user_id, user_session FROM data_2023_jan
+), marked AS (
+    SELECT *, coalesce(price IS DISTINCT FROM lag(price) OVER w
+                       AND event_time - lag(event_time) OVER w <= INTERVAL 1 SECOND, false) AS again
+    FROM events
+    WINDOW w AS (PARTITION BY event_type, product_id, user_id, user_session
+                 ORDER BY event_time NULLS LAST, price NULLS LAST)
+)
+SELECT product_id, event_time::DATE AS day, price, count(*) AS events, count(*) FILTER (again) AS price_repeats
+FROM marked GROUP BY ALL
+"""

@@ -11,16 +11,23 @@ from statistics import fmean, pstdev
 
 import pytest
 
-from cartwheel.operators import baskets, crawlers, segments
+from cartwheel.operators import baskets, crawlers, repeats, segments
 from cartwheel.plans import scenarios, shoppers
 from cartwheel.schema import EVENT_SCHEMA
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
+CASES = [
+    (shoppers.bought_together, shoppers.BOUGHT_TOGETHER_SQL),
+    (shoppers.crawler_sessions, shoppers.CRAWLER_SESSIONS_SQL),
+    (shoppers.abandoned_carts, shoppers.ABANDONED_CARTS_SQL),
+    (shoppers.returning_buyers, shoppers.RETURNING_BUYERS_SQL),
+    (shoppers.price_drift, shoppers.PRICE_DRIFT_SQL),
+]
 START = datetime(2022, 10, 31, 23, 30, tzinfo=timezone.utc)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("query,sql", [(shoppers.bought_together, shoppers.BOUGHT_TOGETHER_SQL), (shoppers.crawler_sessions, shoppers.CRAWLER_SESSIONS_SQL)])
+@pytest.mark.parametrize("query,sql", CASES)
 def test_query_matches_sql(spark, scale, query, sql):
     assert_same_rows(query(spark, data_dir(scale)), duck(data_dir(scale)), sql)
 
@@ -62,6 +69,15 @@ def test_crawler_shares(spark):
     assert crawlers.crawler_report(events.limit(0), kept.limit(0)).collect() == []
 
 
+def test_repeats_but_for_the_price(spark):
+    event = lambda seconds, price, kind="view": (None if seconds is None else START + timedelta(seconds=seconds), kind, price)
+    rows = [event(0, 1), event(0, 2), event(0, 2), event(1, 1), event(2.000001, 2), event(3, None), event(3.5, None), event(4.5, 1)]
+    rows += [event(59.5, 1, "cart"), event(60.5, 2, "cart"), event(None, 3, "cart"), event(None, 4, "cart")]
+    found = repeats.repeats_but_for(spark.createDataFrame(rows, "event_time timestamp, event_type string, price int"), "price", ["event_type"])
+    seconds = sorted((r["event_type"], round((r["event_time"].replace(tzinfo=timezone.utc) - START).total_seconds(), 6)) for r in found.collect())
+    assert seconds == [("cart", 60.5), ("view", 0), ("view", 1), ("view", 3), ("view", 4.5)]
+
+
 def check_segments(rows):
     """Nearly all buyers are nearest to the mean of their own segment."""
     raw = [[r["purchases"], float(r["spent"]), r["last_purchase"] and r["last_purchase"].timestamp()] for r in rows]
