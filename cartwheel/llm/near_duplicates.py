@@ -15,16 +15,21 @@ there is found by its own comparison. Every pass picks others and skips pairs co
 The passes end when one finds no link. Keys that then still have pairs that weren't compared are
 settled by an exact join: two sets that are similar enough must share one of their rarest shingles,
 so all documents of these keys are joined by those, and every pair found is compared.
+
+Texts are only fetched for pairs that can be similar enough. Every set has a sketch of 1,024 bits, in
+which each shingle flips one. Two sets differ in at least as many shingles as their sketches differ in
+bits, so most pairs just below the limit are ruled out without their texts, and no link is lost.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrow_text import NOT_SPACE, Words, mixed, pieces, with_columns
@@ -35,6 +40,8 @@ from cartwheel.sources.tables import read_table
 SUBKEYS = 12
 SUBKEY_MINHASHES = 3
 PIVOTS = 4
+#: Words of 64 bits in the sketch of a set.
+SKETCH_WORDS = 16
 #: Shingles are counted in so many classes to tell rare ones from common ones.
 CLASSES = 1 << 20
 SEEDS = np.random.default_rng(7).integers(1, 2**63, (2 * SUBKEYS * SUBKEY_MINHASHES, 2), np.uint64) | np.uint64(1)
@@ -73,8 +80,25 @@ def table_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``SKETCH_WORDS`` for each text: a bit is set if an odd number of shingles fall on it."""
+    out = np.zeros((len(bounds) - 1) * SKETCH_WORDS, np.uint64)
+    places = mixed(shingles)
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    word = text_of * SKETCH_WORDS + ((places >> np.uint64(6)) % np.uint64(SKETCH_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (places & np.uint64(63)))
+    return out.reshape(-1, SKETCH_WORDS)
+
+
+def _can_be_similar(x: str, y: str, similarity: int) -> Column:
+    """Whether the sizes ``n`` and sketches of two sets allow the similarity; true for all pairs that have it."""
+    bits = [F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_WORDS)]
+    apart = F.greatest(functools.reduce(Column.__add__, bits), F.abs(F.col(f"{x}.n") - F.col(f"{y}.n")))
+    return (100 + similarity) * apart <= (100 - similarity) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+
 def _sign(docs: DataFrame, size: int) -> DataFrame:
-    """Adds ``n_shingles``, ``node`` (the same for equal sets) and ``subkeys`` to the texts."""
+    """Adds ``n_shingles``, ``node`` (the same for equal sets), ``subkeys`` and ``sketch`` to the texts."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         shingles, bounds = shingle_sets(batch.column("text"), size)
@@ -87,13 +111,23 @@ def _sign(docs: DataFrame, size: int) -> DataFrame:
             pa.array(counts, pa.int64()),
             pa.array(node.view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(table_keys(shingles, bounds).ravel().view(np.int64))),
+            pa.ListArray.from_arrays(
+                pa.array(np.arange(len(counts) + 1) * SKETCH_WORDS, pa.int32()), pa.array(sketches(shingles, bounds).ravel().view(np.int64))
+            ),
         ]
 
-    return with_columns(docs, "n_shingles long, node long, subkeys array<long>", compute)
+    return with_columns(docs, "n_shingles long, node long, subkeys array<long>, sketch array<long>", compute)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+def _marked(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """Adds ``possible`` to the pairs ``a``, ``b``: whether their texts have to be compared."""
+    of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", _can_be_similar("of_a", "of_b", similarity).alias("possible"))
+
+
+def _similar(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], size: int, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     left = pairs.join(texts.toDF("a", "text_a"), "a")
     both = left.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
@@ -131,24 +165,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     signed = stored(_sign(own, shingle_words).drop("text"), "signatures")
     # documents with equal sets are one node; the text of one of them stands for it
     nodes = stored(
-        signed.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("at"), F.first("subkeys").alias("subkeys")),
+        signed.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("at"), F.first("subkeys").alias("subkeys"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
         "nodes",
     )
     named = nodes.select("node", F.col("at.doc_id").alias("id"), F.col("at.text_hash").alias("hash"))
-    texts = own.join(named, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).dropDuplicates(["node"]).select("node", "text")
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        at = named.join(some, "node", "left_semi")
+        return own.join(at, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).dropDuplicates(["node"]).select("node", "text")
+
     members = stored(_shared_keys(nodes), "members")
     links, compared, groups = None, None, nodes.select("node", F.col("node").alias("group"))
     for turn in itertools.count():
         pairs = _open_pairs(members, groups, turn) if turn else _first_pairs(members)
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti") if turn else pairs, "pairs")
-        found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
+        pairs = stored(_marked(pairs.join(compared, ["a", "b"], "left_anti") if turn else pairs, nodes, similarity), "pairs")
+        found = stored(_similar(pairs.filter("possible").drop("possible"), texts_of, shingle_words, similarity), "links")
+        pairs = pairs.drop("possible")
         compared, links = (compared.union(pairs), links.union(found)) if turn else (pairs, found)
         if turn and found.isEmpty():
             break
         groups = _groups(nodes, links)
-    rest = stored(_unsettled(members, groups, turn).join(texts, "node"), "unsettled")
+    rest = stored(_unsettled(members, groups, turn).join(nodes.select("node", "sketch"), "node"), "unsettled")
+    rest = rest.join(texts_of(rest), "node")
     pairs = stored(_rare_pairs(rest, shingle_words, similarity).join(compared, ["a", "b"], "left_anti"), "pairs")
-    found = stored(_similar(pairs, texts, shingle_words, similarity), "links")
+    found = stored(_similar(pairs, texts_of, shingle_words, similarity), "links")
     if not found.isEmpty():
         groups = _groups(nodes, links.union(found))
     named = nodes.join(groups, "node").groupBy("group").agg(F.min("at.doc_id").alias("component_id"))
@@ -242,7 +282,7 @@ def _class_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _rare_shingles(texts: DataFrame, size: int, similarity: int) -> DataFrame:
-    """``node``, ``group``, ``n`` (the set's size), ``shingle`` and ``first`` for the rarest shingles of each text.
+    """``node``, ``group``, ``sketch``, ``n`` (the set's size), ``shingle`` and ``first`` for the rarest shingles of each text.
 
     Of two similar sets, put in the same order, the larger has a common shingle among these, and
     the smaller has it among its ``first``; sets of equal size both have it there.
@@ -260,15 +300,15 @@ def _rare_shingles(texts: DataFrame, size: int, similarity: int) -> DataFrame:
             first = place <= (n - (2 * similarity * n + 99 + similarity) // (100 + similarity))[text_of]
             rows = text_of[kept]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(rows)) for c in ("node", "group")), pa.array(n[rows]), pa.array(shingles[order][kept].view(np.int64)), pa.array(first[kept])],
-                names=["node", "group", "n", "shingle", "first"],
+                [*(batch.column(c).take(pa.array(rows)) for c in ("node", "group", "sketch")), pa.array(n[rows]), pa.array(shingles[order][kept].view(np.int64)), pa.array(first[kept])],
+                names=["node", "group", "sketch", "n", "shingle", "first"],
             )
 
-    return texts.select("node", "group", "text").mapInArrow(compute, "node long, group long, n long, shingle long, first boolean")
+    return texts.select("node", "group", "sketch", "text").mapInArrow(compute, "node long, group long, sketch array<long>, n long, shingle long, first boolean")
 
 
 def _rare_pairs(texts: DataFrame, size: int, similarity: int) -> DataFrame:
-    """All pairs of nodes of different groups that can be similar enough, by size and rarest shingles."""
+    """All pairs of nodes of different groups that can be similar enough, by size, sketch and rarest shingles."""
     rare = stored(_rare_shingles(texts, size, similarity), "rare-shingles")
     # of two groups, one isn't the shingle's largest
     others = _outside_largest(rare.groupBy("shingle", "group").agg(F.count("*").alias("n")), "shingle").select("shingle", "group")
@@ -279,7 +319,7 @@ def _rare_pairs(texts: DataFrame, size: int, similarity: int) -> DataFrame:
         & (F.col("x.group") != F.col("y.group"))
         & (F.col("x.first") | (F.col("x.n") > F.col("y.n")))
         & (F.col("y.first") | (F.col("y.n") > F.col("x.n")))
-        & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")),
+        & _can_be_similar("x", "y", similarity),
     )
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 

@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from cartwheel.llm.graphs import components
-from cartwheel.llm.near_duplicates import near_duplicates, word_pair_duplicates
+from cartwheel.llm.near_duplicates import near_duplicates, shingle_sets, sketches, word_pair_duplicates
 from tests.conftest import data_dir
 
 
@@ -82,6 +85,17 @@ def test_lone_links_in_a_large_group_of_similar_texts(spark, monkeypatch):
     assert found == {(i, 1495 + i) for i in range(5)}
 
 
+def test_sketches_never_differ_in_more_bits_than_the_sets():
+    rnd = random.Random(11)
+    texts = [None, "", *(" ".join(f"w{rnd.randrange(400)}" for _ in range(rnd.choice([1, 30, 300, 5000]))) for _ in range(40))]
+    shingles, bounds = shingle_sets(pa.array(texts), 1)
+    sets = [set(shingles[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+    found = sketches(shingles, bounds)
+    for x, one in zip(sets, found):
+        for y, other in zip(sets, found):
+            assert np.bitwise_count(one ^ other).sum() <= len(x ^ y)
+
+
 def test_components_of_random_links(spark):
     rnd = random.Random(5)
     links = [(i, i + 1) for i in range(100, 160)] + [(rnd.randrange(90), rnd.randrange(90)) for _ in range(50)] + [(200, x) for x in range(201, 260)]
