@@ -4,18 +4,22 @@ Each version is a table of its own in the database ``<database>__versions``. The
 view of one of them. A new version is written and checked completely before the view is pointed to
 it, which is a single change of the catalog: a read begun before it gives the old version, also while
 the new one is there, and a read begun after it the new one. If writing or checking fails, the view
-stays as it was. Versions stay until someone drops them, so a long read never loses its files.
+stays as it was. Versions stay until someone drops them (see ``drop_hidden``), so a long read never loses its files.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources import catalog
 
+#: Versions written since this process started; only these may be dropped.
+_written: set[str] = set()
+
 
 def _split(spark: SparkSession, name: str) -> tuple[str, str]:
     database, _, table = name.rpartition(".")
@@ -57,6 +61,39 @@ def new_version(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{database}__versions.{version}", f"{location}/{version}"
 
 
+def write(spark: SparkSession, df: DataFrame, name: str, properties: dict[str, str] | None = None) -> str:
+    """Stores ``df`` as a version of ``name`` that isn't shown yet, and returns its table."""
+    version, _ = new_version(spark, name)
+    _written.add(version)
+    df.write.format("parquet").saveAsTable(version)
+    if properties:
+        pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({pairs})")
+    return version
+
+
+def drop_hidden(spark: SparkSession, names: Sequence[str]) -> list[str]:
+    """Drops the versions of ``names`` that none of them shows, with their files.
+
+    Versions that another process wrote stay, as do plain tables that were put aside; their names are
+    returned, so that whoever owns them can drop them. A reader of a dropped version fails.
+    """
+    shown = {(current_version(spark, n) or n).replace("`", "").rpartition(".")[2].lower() for n in names}
+    left = []
+    for database in sorted({_split(spark, n)[0] for n in names}):
+        stems = {_split(spark, n)[1][:80].lower() for n in names if _split(spark, n)[0] == database}
+        for place in (database, f"{database}__versions"):
+            for table in spark.catalog.listTables(place) if spark.catalog.databaseExists(place) else []:
+                stem = re.fullmatch("(.+)_[0-9a-f]{32}", table.name.lower())
+                if not stem or stem[1] not in stems or table.name.lower() in shown:
+                    continue
+                if f"{place}.{table.name}" in _written:
+                    spark.sql(f"DROP TABLE {place}.{table.name} PURGE")
+                else:
+                    left.append(f"{place}.{table.name}")
+    return left
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -71,11 +108,7 @@ def publish(
     version before. ``properties`` are set on the version. A plain table in the place of the view gets
     a new name first; only then is there a moment without ``name``.
     """
-    version, _ = new_version(spark, name)
-    df.write.format("parquet").saveAsTable(version)
-    if properties:
-        pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({pairs})")
+    version = write(spark, df, name, properties)
     if check is not None:
         check(spark.table(version))
     before = current_version(spark, name) or _put_aside(spark, name)
