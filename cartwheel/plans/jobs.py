@@ -107,6 +107,17 @@ def _file_rows(spark: SparkSession, staged: _Staged, table_name: str, header: li
     return rows.select(*cols)
 
 
+#: Property of a file's table: a digest of the text that it was loaded from.
+TEXT_DIGEST = "cartwheel.text"
+
+
+def text_digests(lines: DataFrame) -> dict[str, str]:
+    """A digest of each file's numbered lines, one short text per file."""
+    of_line = F.xxhash64("line_no", "line").cast("decimal(38,0)")
+    found = lines.groupBy("file_name").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(of_line)).alias("digest"))
+    return {r["file_name"]: r["digest"] for r in found.collect()}
+
+
 LOAD_REPORT = "table_name string, status string, csv_lines bigint, table_rows bigint, file_name string"
 
 
@@ -132,6 +143,22 @@ def _load_report(spark: SparkSession, lines: DataFrame, outcome: dict[str, tuple
     return _settled(report.select("table_name", "status", "csv_lines", "table_rows", "file_name"))
 
 
+def load_files(
+    spark: SparkSession, lines: DataFrame, todo: dict[str, str], database: str | None = None
+) -> dict[str, tuple[str, str]]:
+    """Publishes each file of ``todo`` (file to table name) whose values can all be typed.
+
+    Returns the table and ``loaded`` or ``failed`` for each file; a failed one changes nothing.
+    """
+    staged, digests, outcome = _stage_files(spark, lines, todo), text_digests(lines), {}
+    for f, t in todo.items():
+        if f not in staged.failed:
+            rows = _file_rows(spark, staged, t, staged.headers[f])
+            versions.publish(spark, rows, qualified(database, t), properties={TEXT_DIGEST: digests[f]})
+        outcome[f] = (t, "failed" if f in staged.failed else "loaded")
+    return outcome
+
+
 def load_directory(
     spark: SparkSession, folder: str, database: str | None = None, fail_on_error: bool = True
 ) -> DataFrame:
@@ -155,14 +182,7 @@ def load_directory(
             todo[r["file_name"]] = r["table_name"]
     lines = text_files.read_lines(spark, folder, [r["file_name"] for r in chosen])
     if todo:
-        staged = _stage_files(spark, lines.where(F.col("file_name").isin(list(todo))), todo)
-        for f, t in todo.items():
-            if f in staged.failed:
-                outcome[f] = (t, "failed")
-                continue
-            target = qualified(database, t)
-            versions.publish(spark, _file_rows(spark, staged, t, staged.headers[f]), target)
-            outcome[f] = (t, "loaded")
+        outcome |= load_files(spark, lines.where(F.col("file_name").isin(list(todo))), todo, database)
     report = _load_report(spark, lines, outcome, database) if outcome else spark.createDataFrame(
         [], LOAD_REPORT
     )
