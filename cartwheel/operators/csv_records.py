@@ -9,8 +9,8 @@ files to one header by position, it knows a single NULL token, and with quoted l
 (``multiLine``) it reads each file in a single task. Here every line says for itself how it
 ends, inside a quoted field or not, for both ways it may begin. Chaining these answers gives each
 line's true beginning. That is done in two passes (per block of lines, then per file over whole
-blocks) so that no window ever spans a whole file. Only the lines of multi-line records are
-grouped.
+blocks) so that no window ever spans a whole file. Both passes start from one exchange of the
+lines, so the files are read once.
 
 A quote opens a field only as its first character; elsewhere in unquoted text, and after a
 closing quote, characters are kept as they are. A field that is never closed ends with its file.
@@ -40,20 +40,19 @@ def _ends_inside(line: Column) -> Column:
     return F.when(line.contains('"'), rest.rlike('(^|,)"').cast("long")).otherwise(F.lit(0).cast("long"))
 
 
-def _begins_inside(df: DataFrame, block_lines: int) -> DataFrame:
-    """Adds ``_inside`` and ``_continues``: whether a quoted field is open before and after each line.
+def _lines_with_records(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The lines of all records, with ``_rec``: the number of the line on which their record starts.
 
     Some lines end the same way however they begin (they fix the state), some turn it around, and
     the others leave it. So the state is that of the last fixing line, turned around once for every
-    turning line since.
+    turning line since. Each block is worked out for both states that it may begin in.
     """
-    blk = F.floor(F.col("line_no") / F.lit(block_lines))
-    quoted = F.col("line").contains('"')
-    df = df.withColumn("_blk", blk).withColumn("_from_out", _ends_inside(F.col("line")))
-    from_in = F.when(quoted, _ends_inside(F.concat(F.lit('"'), F.col("line")))).otherwise(F.lit(1).cast("long"))
-    df = df.withColumn("_from_in", from_in)
+    # Everything below, the small table of blocks too, starts from this one exchange of whole lines.
+    placed = lines.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines))).repartition("file_name", "_blk")
+    from_in = F.when(F.col("line").contains('"'), _ends_inside(F.concat(F.lit('"'), F.col("line"))))
+    rows = placed.withColumn("_from_out", _ends_inside(F.col("line"))).withColumn("_from_in", F.coalesce(from_in, F.lit(1).cast("long")))
     turns = (F.col("_from_out") > F.col("_from_in")).cast("long")
-    fixes = F.col("_from_out") == F.col("_from_in")
+    fixed = F.when(F.col("_from_out") == F.col("_from_in"), F.col("_from_out"))
 
     def chained(rows: DataFrame, keys: list[str], order: str, turned: Column, fixed: Column) -> DataFrame:
         """Adds the number of turns and the last fixed state (less the turns up to it) of earlier rows."""
@@ -62,39 +61,33 @@ def _begins_inside(df: DataFrame, block_lines: int) -> DataFrame:
         rows = rows.withColumn("_fix", F.when(fixed.isNotNull(), F.col(order) * 2 + (fixed + F.col("_turns")) % 2))
         return rows.withColumn("_fixed", F.max("_fix").over(before) % 2)
 
-    within = chained(df, ["file_name", "_blk"], "line_no", turns, F.when(fixes, F.col("_from_out")))
+    within = chained(rows, ["file_name", "_blk"], "line_no", turns, fixed)
+    up_to_here = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    for begin, name in enumerate(("_out", "_in")):
+        inside = (F.coalesce("_fixed", F.lit(begin)) + F.col("_turns")) % 2 == 1
+        starts = F.when(~inside & (F.col("line") != ""), F.col("line_no"))
+        within = within.withColumn(name, F.struct(inside.alias("inside"), F.max(starts).over(up_to_here).alias("rec")))
     blocks = within.groupBy("file_name", "_blk").agg(
-        F.sum(turns).alias("_all_turns"), (F.max("_fix") % 2).alias("_last")
+        F.sum(turns).alias("_all_turns"), (F.max("_fix") % 2).alias("_last"),
+        F.max("_out.rec").alias("_last_out"), F.max("_in.rec").alias("_last_in"),
     )
     # a block with a fixing line fixes the state for the next block, others may turn it around
     last = (F.col("_last") + F.col("_all_turns")) % 2
     turned = F.when(F.col("_last").isNull(), F.col("_all_turns")).otherwise(0)
     blocks = chained(blocks, ["file_name"], "_blk", turned, last)
-    start = (F.coalesce("_fixed", F.lit(0)) + F.col("_turns")) % 2
-    # The windowed lines are already partitioned by (file_name, _blk), so a sort-merge join
-    # moves only the small block table and leaves the lines where they are.
-    joined = within.join(blocks.select("file_name", "_blk", start.alias("_start")).hint("merge"), ["file_name", "_blk"])
-    inside = (F.coalesce("_fixed", "_start") + F.col("_turns")) % 2 == 1
-    return joined.select(
-        "file_name", "line_no", "line", inside.alias("_inside"),
-        (F.when(inside, F.col("_from_in")).otherwise(F.col("_from_out")) == 1).alias("_continues"),
+    blocks = blocks.withColumn("_begins_in", (F.coalesce("_fixed", F.lit(0)) + F.col("_turns")) % 2 == 1)
+    before = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    open_rec = F.max(F.when(F.col("_begins_in"), F.col("_last_in")).otherwise(F.col("_last_out"))).over(before)
+    # The lines are already partitioned by (file_name, _blk), so a sort-merge join moves only
+    # the small table of blocks and leaves the lines where they are.
+    blocks = blocks.select("file_name", "_blk", "_begins_in", open_rec.alias("_open_rec")).hint("merge")
+    true = F.when(F.col("_begins_in"), F.col("_in")).otherwise(F.col("_out"))
+    joined = within.join(blocks, ["file_name", "_blk"]).withColumn("_true", true)
+    return joined.where(F.col("_true.inside") | (F.col("line") != "")).select(
+        "file_name", "line_no", "line", F.coalesce("_true.rec", "_open_rec").alias("_rec")
     )
 
 
-def _latest_before(df: DataFrame, value: str, out: str, block_lines: int) -> DataFrame:
-    """Adds ``out``: the maximum of ``value`` over earlier lines of the same file."""
-    df = df.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)))
-    totals = df.groupBy("file_name", "_blk").agg(F.max(value).alias("_blk_total"))
-    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "file_name", "_blk", F.max("_blk_total").over(before(["file_name"], "_blk")).alias("_blk_before")
-    )
-    within = df.withColumn("_within", F.max(value).over(before(["file_name", "_blk"], "line_no")))
-    # as above, only the small table moves
-    joined = within.join(offsets.hint("merge"), ["file_name", "_blk"], "left")
-    return joined.withColumn(out, F.greatest("_blk_before", "_within")).drop("_blk", "_within", "_blk_before")
-
-
 def split_fields(record: Column) -> Column:
     """The unquoted field texts of one record's text, in order."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_RE), 1)
@@ -114,25 +107,10 @@ def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     The header is a record like any other. No NULL mapping happens here.
     """
-    df = _begins_inside(lines.select("file_name", F.col("line_no").cast("long"), "line"), block_lines)
-    df = df.withColumn("_start", ~F.col("_inside") & (F.col("line") != ""))
-
-    single = df.where(F.col("_start") & ~F.col("_continues")).select(
-        "file_name", "line_no", F.col("line").alias("_text")
-    )
-    multi = df.where((F.col("_start") & F.col("_continues")) | F.col("_inside"))
-    multi = multi.withColumn("_start_no", F.when(F.col("_start"), F.col("line_no")))
-    multi = _latest_before(multi, "_start_no", "_last_start", block_lines)
-    multi = multi.withColumn("_rec", F.coalesce(F.col("_start_no"), F.col("_last_start")))
-    joined = (
-        multi.where(F.col("_rec").isNotNull())
-        .groupBy("file_name", F.col("_rec").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-        .select("file_name", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("_text"))
-    )
-    return single.unionByName(joined).select(
-        "file_name", "line_no", split_fields(F.col("_text")).alias("fields")
-    )
+    own = _lines_with_records(lines.select("file_name", F.col("line_no").cast("long"), "line"), block_lines)
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    whole = own.groupBy("file_name", F.col("_rec").alias("line_no")).agg(parts.alias("_parts"))
+    return whole.select("file_name", "line_no", split_fields(F.array_join("_parts.line", "\n")).alias("fields"))
 
 
 def headers(recs: DataFrame) -> DataFrame:

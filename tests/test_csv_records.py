@@ -144,3 +144,11 @@ def test_random_text_matches_csv_module(spark, records, blanks, block):
     lines = text.split("\n")[:-1]
     files = {"r.csv": lines}
     assert spark_records(spark, lines_df(spark, files), block) == sorted(python_records(files))
+
+
+def test_lines_are_scanned_at_most_twice(spark):
+    lines = tables.read_table(spark, data_dir("sf0.001"), "csv_lines")
+    bound = csv_records.data_records(csv_records.records(lines))
+    bound.collect()
+    final = bound._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert 1 <= final.count("FileScan") <= 2
