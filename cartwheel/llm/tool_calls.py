@@ -1,7 +1,7 @@
 """Linking the tool calls of chats with their results, and writing both as canonical JSON.
 
-Calls and results are joined by identifier. A call may need the result of an earlier one; its
-depth in that chain orders the calls so that every call comes after the one it needs. Arguments
+Calls and results are joined by identifier. A call may need the results of several others; its
+depth in that graph orders the calls so that every call comes after all that it needs. Arguments
 are checked against the tool's fields. Everything is built from DataFrame functions.
 """
 
@@ -9,42 +9,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cartwheel.llm.stages import stored
 
 #: How the types of a tool's fields are called once a value is parsed.
 TYPES = {"string": "STRING", "integer": "BIGINT", "boolean": "BOOLEAN", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL", "array": "ARRAY", "object": "OBJECT"}
+#: Depth of a call in a cycle or behind one; far above any number of calls.
+ENDLESS = 1 << 50
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``depth``: how many calls must come before, null in a cycle.
+    """``conv_id``, ``call_id`` and ``depth``: the longest way back over needed calls.
 
-    Each round doubles how far every call looks back, so chains of n calls take log2(n) rounds.
+    So every call is deeper than all it needs. It is null for calls in a cycle or behind one. Needed
+    calls that don't exist don't count.
+
+    Each round looks up what every needed call itself still waits for. One that waits for nothing is
+    settled; one that waits for a single call is skipped, so chains of n calls take log2(n) rounds.
+    Only calls that wait for several others hold those behind them up for a round.
     """
-    ids = calls.select("conv_id", "call_id").distinct()
-    links = calls.groupBy("conv_id", "call_id").agg(F.min("needs").alias("needs"))
-    known = ids.withColumnRenamed("call_id", "needs").withColumn("there", F.lit(1))
-    ahead = links.join(known, ["conv_id", "needs"], "left").select(
-        "conv_id", "call_id", F.when(F.col("there") == 1, F.col("needs")).alias("next"), F.coalesce("there", F.lit(0)).cast("long").alias("depth")
+    several = isinstance(calls.schema["needs"].dataType, ArrayType)
+    needs = calls.select("conv_id", "call_id", F.explode_outer(F.col("needs") if several else F.array("needs")).alias("need"))
+    known = calls.select("conv_id", F.col("call_id").alias("need"), F.lit(1).cast("long").alias("steps")).distinct()
+    way = F.when(F.col("steps").isNotNull(), F.struct("need", "steps"))
+    state = needs.join(known, ["conv_id", "need"], "left").groupBy("conv_id", "call_id").agg(
+        F.lit(0).cast("long").alias("depth"), F.collect_set(way).alias("ways"), F.lit(True).alias("moved")
     )
-    ahead, reach, count = stored(ahead, "depths"), 1, None
-    while not ahead.filter("next IS NOT NULL").isEmpty():
-        count = ahead.count() if count is None else count
-        if reach > count:
-            break
-        jumps = ahead.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("after"), F.col("depth").alias("more"))
-        ahead = stored(
-            ahead.join(jumps, ["conv_id", "next"], "left").select("conv_id", "call_id", F.col("after").alias("next"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
-            "depths",
+    state = stored(state, "depths")
+    count = state.count()
+    while not state.filter("moved AND size(ways) > 0").isEmpty():
+        needed = state.select("conv_id", F.col("call_id").alias("need"), F.col("depth").alias("low"), F.col("ways").alias("on"))
+        hops = state.select("conv_id", "call_id", "depth", F.explode_outer("ways").alias("way")).select("conv_id", "call_id", "depth", "way.*")
+        hops = hops.join(needed, ["conv_id", "need"], "left")
+        waits, beyond = F.size("on"), F.get("on", F.lit(0))
+        steps = F.col("steps") + beyond["steps"]
+        endless = (waits == 1) & (steps > count)  # more steps than there are calls
+        after = F.when(waits > 1, F.struct("need", "steps")).when((waits == 1) & ~endless, F.struct(beyond["need"].alias("need"), steps.alias("steps")))
+        state = hops.groupBy("conv_id", "call_id").agg(
+            F.max(F.greatest("depth", F.col("low") + F.col("steps"), F.when(endless, F.lit(ENDLESS)))).alias("depth"),
+            F.array_sort(F.collect_set(after)).alias("ways"),
+            F.coalesce(F.max(F.col("need").isNotNull() & (waits <= 1)), F.lit(False)).alias("moved"),
         )
-        reach *= 2
-    return ahead.select("conv_id", "call_id", F.when(F.col("next").isNull(), F.col("depth")).alias("depth"))
+        # of several ways to the same call the longest counts
+        longest = F.filter("ways", lambda w, i: ~F.get("ways", i + 1)["need"].eqNullSafe(w["need"]))
+        state = stored(state.withColumn("ways", longest), "depths")
+    return state.select("conv_id", "call_id", F.when((F.size("ways") == 0) & (F.col("depth") < ENDLESS), F.col("depth")).alias("depth"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per call, with its result, depth, problems and canonical JSON ``line``.
 
-    ``calls``: conv_id, turn, call_id, needs (a call_id or null), tool, arguments (JSON text).
+    ``calls``: conv_id, turn, call_id, needs (a call_id, an array of them, or null), tool, arguments
+    (JSON text). Repeated calls need what any of them needs.
     ``results``: conv_id, call_id, content. ``fields``: tool, field, type (a key of ``TYPES``),
     required.
 

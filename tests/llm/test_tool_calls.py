@@ -1,6 +1,8 @@
 """Linked tool calls, with made-up calls that are wrong in every way."""
 
-from cartwheel.llm.tool_calls import link_tool_calls
+import random
+
+from cartwheel.llm.tool_calls import call_depths, link_tool_calls
 
 CALLS = [
     (1, 0, "a", None, "add", '{"y": 2, "x": {"b": 1, "a": [true, null]}}'),
@@ -26,3 +28,31 @@ def test_links_order_and_problems(spark):
     assert [rows[1, c].depth for c in "abcd"] == [0, 1, 2, 0]
     assert [rows[3, f"n{i}"].depth for i in range(40)] == list(range(40))
     assert link_tool_calls(calls.limit(0), results, fields).collect() == []
+
+
+def longest_ways(needs):
+    """Depth of every call by plain search; None in a cycle or behind one."""
+    def depth(call, behind):
+        if call in behind:
+            return None
+        below = [depth(n, behind | {call}) for n in needs[call] if n in needs]
+        return None if None in below else max((d + 1 for d in below), default=0)
+
+    return {call: depth(call, frozenset()) for call in needs}
+
+
+def test_depths_of_calls_with_several_needs(spark):
+    # made-up calls: random graphs, some with cycles, and a chain with side branches
+    rnd, graphs = random.Random(5), {}
+    for conv in range(40):
+        size, back = rnd.randrange(1, 12), conv % 4 == 0
+        names = lambda i: [f"c{rnd.randrange(size if back else max(i, 1))}" for _ in range(rnd.randrange(4))] if i or back else []
+        graphs[conv] = {f"c{i}": names(i) for i in range(size)}
+    graphs[40] = {f"c{i}": [f"c{i - 1}", f"c{i - 3}", "gone"] if i % 5 == 0 else [f"c{i - 1}"] for i in range(200)}
+    rows = [(conv, call, needs or None) for conv, graph in graphs.items() for call, needs in graph.items()]
+    calls = spark.createDataFrame(rows + rows[:5], "conv_id long, call_id string, needs array<string>")
+    got = {(r.conv_id, r.call_id): r.depth for r in call_depths(calls).collect()}
+    want = {(conv, call): depth for conv in range(40) for call, depth in longest_ways(graphs[conv]).items()}
+    want |= {(40, f"c{i}"): i for i in range(200)}
+    assert got == want
+    assert None in want.values()
