@@ -4,7 +4,8 @@ A multinomial logistic regression over hashed words and word pairs tells licence
 ordinary text. It learns from well-known notices, damaged and continued in many ways, and from
 a bounded sample of the corpus's own paragraphs as the unknown class. Its scores are calibrated
 on notices and paragraphs that it hasn't seen, and a prediction counts only if the paragraph
-also holds most of the words of one of the family's notices.
+also holds most of the words of one of the family's notices. Notices of related families differ in
+a word or two, such as "Lesser"; among the likeliest families the best covered notice decides.
 """
 
 from __future__ import annotations
@@ -22,30 +23,88 @@ from cartwheel.sources.tables import read_table
 
 #: Common public notices by family.
 NOTICES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "Released under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "cc0": [
+        "Released under CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "epl": [
+        "Released under the Eclipse Public License",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
     ],
-    "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
+        "Licensed under the GNU General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL-2.0-only",
+    ],
+    "isc": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "mit": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
-    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense"],
 }
+#: The Creative Commons licences that ask for attribution, and what else they ask for.
+TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+NOTICES |= {
+    f"cc-{code.lower()}": [
+        f"Licensed under CC {code} 4.0",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License",
+        f"SPDX-License-Identifier: CC-{code}-4.0",
+    ]
+    for code, name in TERMS.items()
+}
 UNKNOWN = "unknown"
 FEATURES = 1 << 16
 SAMPLE = 4000
 VARIANTS = 120
 LEAST_CHANCE = 0.5
+#: Families whose notices are compared with a paragraph.
+LIKELIEST = 4
 LEAST_COMMON = 0.75
+#: Words of an ordinary paragraph that the model learns from.
+LEARNED_WORDS = 60
+#: Ordinary words around a notice in training; a run of lines holds about as many.
+MOST_AROUND = 30
 #: Characters on both sides of a line end that are searched for a notice wrapped there.
 REACH = max(len(text) for family in NOTICES.values() for text in family) * 5 // 4
 
@@ -60,18 +119,38 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return both.astype(np.int64), 2 * words.bounds
 
 
+class Notice:
+    """The words of a notice, and those that tell it apart from similar notices of other families."""
+
+    def __init__(self, label: int, words: set[str]):
+        self.label, self.words, self.telling = label, words, []
+
+    def compare(self, notices: list[Notice]) -> None:
+        rivals = [n for n in notices if n.label != self.label and 2 * len(n.words & self.words) >= len(self.words)]
+        own = [{w for w in self.words - n.words if not w.isdigit()} for n in rivals]
+        self.telling = [words for words in own if words]
+
+    def covered(self, text: set[str]) -> float:
+        """Share of the notice's words in ``text``; 0 if nothing there tells it from a similar notice."""
+        return len(self.words & text) / len(self.words) if all(words & text for words in self.telling) else 0.0
+
+
 class LicenceModel:
     """Weights of every feature for every family, with a calibrated scale for the scores."""
 
     def __init__(self, ordinary: list[str], seed: int = 1):
         rnd, self.families = random.Random(seed), [*sorted(NOTICES), UNKNOWN]
         own = [words for text in ordinary if (words := text.split())] or [["text"]]
-        texts, labels = [" ".join(words[:60]) for words in own], [len(NOTICES)] * len(own)
+        self.notices = [Notice(label, set(self._words(t))) for label, family in enumerate(self.families[:-1]) for t in NOTICES[family]]
+        for notice in self.notices:
+            notice.compare(self.notices)
+        telling = set().union(*(words for notice in self.notices for words in notice.telling))
+        texts, labels = [" ".join(words[:LEARNED_WORDS]) for words in own], [len(NOTICES)] * len(own)
         for label, family in enumerate(self.families[:-1]):
             for k in range(VARIANTS):
                 words = NOTICES[family][k % len(NOTICES[family])].split()
-                words = [w for w in words if rnd.random() > 0.08] if k > 2 else words
-                around = rnd.choice(own)[: rnd.randrange(12)] if k % 2 else []
+                words = [w for w in words if rnd.random() > 0.08 or telling & set(self._words(w))] if k > 2 else words
+                around = rnd.choice(own)[: rnd.randrange(MOST_AROUND)] if k % 2 else []
                 texts.append(" ".join([*around, *words] if k % 4 == 1 else [*words, *around]))
                 labels.append(label)
         order = rnd.sample(range(len(texts)), len(texts))
@@ -81,7 +160,6 @@ class LicenceModel:
         self._train(texts[:cut], labels[:cut])
         scores = self._scores(Words(pa.array(texts[cut:]), ALPHANUMERIC))
         self.scale = min((0.25, 0.5, 1, 2, 4), key=lambda s: -np.log(self._chances(scores * s)[np.arange(len(scores)), labels[cut:]] + 1e-9).sum())
-        self.notices = [[set(self._words(t)) for t in NOTICES[f]] for f in self.families[:-1]]
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -114,18 +192,23 @@ class LicenceModel:
         return self._scores_of(*features(words)) * self.scale
 
     def find(self, paragraphs: pa.Array) -> list[tuple[int, str, float]]:
-        """Number, family and chance of the paragraphs that hold a confirmed notice."""
+        """Number and family of the paragraphs that hold a confirmed notice, and the chance that it is one."""
         chances, found = self._chances(self._scores(Words(paragraphs, ALPHANUMERIC))), []
-        best = chances.argmax(axis=1)
-        for row in np.flatnonzero((best < len(self.families) - 1) & (chances.max(axis=1) >= LEAST_CHANCE)):
-            own = set(self._words(paragraphs[row].as_py()))
-            if any(len(own & notice) >= LEAST_COMMON * len(notice) for notice in self.notices[best[row]]):
-                found.append((int(row), self.families[best[row]], float(chances[row, best[row]])))
+        known = 1 - chances[:, -1]
+        for row in np.flatnonzero(known >= LEAST_CHANCE):
+            own, likely = set(self._words(paragraphs[row].as_py())), set(np.argsort(-chances[row, :-1])[:LIKELIEST])
+            covered = [(n.covered(own), len(n.words), n.label) for n in self.notices if n.label in likely]
+            share, _, label = max(covered)
+            if share >= LEAST_COMMON:
+                found.append((int(row), self.families[label], float(known[row])))
         return found
 
 
 def train_licence_model(docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
-    """A model whose unknown class is at most ``sample`` paragraphs of ``docs``, one for a text."""
+    """A model whose unknown class is at most ``sample`` paragraphs of ``docs``, one for a text.
+
+    It learns from the first ``LEARNED_WORDS`` words in the first 500 characters of each.
+    """
     paragraphs = F.split("text", "\n")
     one = F.element_at(paragraphs, (F.pmod(F.xxhash64("text"), F.size(paragraphs)) + 1).cast("int"))
     rows = docs.filter("text IS NOT NULL").select(F.substring(one, 1, 500).alias("p")).orderBy(F.xxhash64("p"), "p").limit(sample).collect()

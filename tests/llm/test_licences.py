@@ -51,3 +51,32 @@ def test_odd_rows(spark):
     rows = {r.doc_id: [(x.paragraph, x.family) for x in r.licences] for r in find_licences(docs, train_licence_model(docs)).collect()}
     assert rows == {0: [], 1: [], 2: [], 3: [], 4: [(1, "mit")], 5: []}
     assert find_licences(docs.limit(0), train_licence_model(docs.limit(0))).collect() == []
+
+
+RELATED = {
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": "lgpl",
+    "Distributed under the GNU Lesser General Public License, version 3": "lgpl",
+    "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.": "agpl",
+    "This work is licensed under the GNU General Public License, version 2": "gpl",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "Licensed under CC BY 4.0": "cc-by",
+    "Photos: licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc",
+    "To the extent possible under law, the authors have waived all copyright and related or neighboring rights to this software": "cc0",
+    "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available online": "epl",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: GPL-2.0-only": "gpl",
+    "/* SPDX-License-Identifier: LGPL-2.1-or-later */": "lgpl",
+    "SPDX-License-Identifier: Apache-2.0": "apache",
+    "SPDX-License-Identifier: Somebodys-Own": "",
+    "The public library has a general licence to lend films, and readers may copy a page": "",
+    "Permission to enter the building was granted to every person by the owner": "",
+}
+
+
+def test_related_families_are_told_apart(spark):
+    docs = spark.createDataFrame([(i, "Some words\n\n" + t) for i, t in enumerate(RELATED)], "doc_id int, text string")
+    model = train_licence_model(spark.read.parquet(data_dir("sf0.01") + "/documents.parquet"))
+    found = {r.doc_id: ",".join(sorted({x.family for x in r.licences})) for r in find_licences(docs, model).collect()}
+    assert {t: found[i] for i, t in enumerate(RELATED)} == RELATED
