@@ -40,12 +40,17 @@ def exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _kind(spark: SparkSession, table: str) -> str:
+    """VIEW for the tables of ``sources.versions``, which SQL drops and renames with words of their own."""
+    return "VIEW" if exists(spark, table) and spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+
+
 def drop(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"DROP {_kind(spark, table)} IF EXISTS {table}")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+    spark.sql(f"ALTER {_kind(spark, source)} {source} RENAME TO {target}")
 
 
 def write_table(df: DataFrame, table: str, mode: str = "replace") -> None:

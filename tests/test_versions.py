@@ -75,3 +75,11 @@ def test_only_changed_months_get_new_files(spark, scale):
     # The older version can still be read.
     assert Counter(map(tuple, spark.table(old).collect())) == before
     assert not any(r["rewritten"] for r in history.add_month(spark, db, last, tables.read_table(spark, folder, last), MONTH_TABLES).collect())
+
+
+def test_a_swap_replaces_a_view(spark):
+    name = workspace.fresh_database(spark) + ".customers"
+    versions.publish(spark, spark.range(5), name)
+    catalog.publish(spark, spark.table(name).where("id > 0"), name)
+    assert spark.table(name).count() == 4
+    assert not catalog.exists(spark, name + "_old") and not catalog.exists(spark, name + "_stage")
