@@ -83,3 +83,12 @@ def test_a_swap_replaces_a_view(spark):
     catalog.publish(spark, spark.table(name).where("id > 0"), name)
     assert spark.table(name).count() == 4
     assert not catalog.exists(spark, name + "_old") and not catalog.exists(spark, name + "_stage")
+
+
+def test_a_swap_keeps_a_view_as_backup(spark):
+    name = workspace.fresh_database(spark) + ".customers"
+    versions.publish(spark, spark.range(3), name)
+    catalog.publish(spark, spark.table(name).where("id > 0"), name, keep_backup=True)
+    assert (spark.table(name).count(), spark.table(name + "_old").count()) == (2, 3)
+    catalog.publish(spark, spark.table(name).where("id > 1"), name, keep_backup=True)
+    assert (spark.table(name).count(), spark.table(name + "_old").count()) == (1, 2)
