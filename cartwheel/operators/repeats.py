@@ -23,7 +23,7 @@ Both ways are exact; no row is sampled or dropped to avoid skew.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,12 +33,10 @@ from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, TIME
 
 KEY = "_key"
 T = "_t"
-M = "_m"
 N = "_n"
 PART = "_part"
 BUCKET = "_bucket"
 PREV = "_prev"
-PREV_M = "_prev_m"
 
 DEFAULT_BUCKET_SECONDS = 60
 MICROS = 1_000_000
@@ -103,7 +101,7 @@ def _order_columns(order: Sequence[str], split: bool) -> list[Column]:
 
 def _near_predecessors(
     groups: DataFrame,
-    micros: Column,
+    micros: Callable[[str], Column],
     order: Sequence[str],
     split: bool,
     reach_micros: int,
@@ -113,30 +111,28 @@ def _near_predecessors(
     """Adds the predecessor time of each group's first row when it lies within reach.
 
     ``_prev`` is NULL when the predecessor is more than ``reach`` earlier or absent. Every
-    other row of a group has the group's own time as predecessor.
+    other row of a group has the group's own time as predecessor. ``micros`` gives a time column's
+    microseconds; they are found again after the shuffle, which then carries two columns less.
     """
     bucket_micros = bucket_seconds * MICROS
     if bucket_micros <= reach_micros:
         raise ValueError("bucket_seconds must exceed the reach")
-    g = groups.withColumn(M, micros)
-    own = floor_div(F.col(M), bucket_micros)
+    own = floor_div(micros(T), bucket_micros)
     # Rows in the last `reach` of a bucket are also placed in the next bucket.
-    near_end = (own + 1) * F.lit(bucket_micros) - F.col(M) <= F.lit(reach_micros)
-    g = g.withColumn("_own", own).withColumn(
-        BUCKET, F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own)))
-    )
+    near_end = (own + 1) * F.lit(bucket_micros) - micros(T) <= F.lit(reach_micros)
+    g = groups.withColumn(BUCKET, F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
     w = Window.partitionBy(KEY, BUCKET).orderBy(*_order_columns(order, split))
-    g = g.withColumn(PREV, F.lag(T).over(w)).withColumn(PREV_M, F.lag(M).over(w))
+    g = g.withColumn(PREV, F.lag(T).over(w))
     for c in lagged:
         g = g.withColumn("_prev_" + c, F.lag(c).over(w))
-    g = g.where(F.col(BUCKET) == F.col("_own")).drop("_own")
-    within = F.col(M) - F.col(PREV_M) <= F.lit(reach_micros)
-    return g.withColumn(PREV, F.when(within, F.col(PREV))).withColumn(
-        PREV_M, F.when(within, F.col(PREV_M))
-    )
+    g = g.where(F.col(BUCKET) == own)
+    within = micros(T) - micros(PREV) <= F.lit(reach_micros)
+    return g.withColumn(PREV, F.when(within, F.col(PREV)))
 
 
 NULL_BUCKET = 2**62
+#: Number of marks that keys are hashed to; a table of them all is small enough to broadcast.
+MARKS = 2**20
 
 
 def _exact_predecessors(
@@ -178,12 +174,18 @@ def _null_time_groups(groups: DataFrame, order: Sequence[str]) -> DataFrame:
 
     ``_first`` marks the group holding the key's first NULL-time row and ``_key_max`` is the
     key's latest non-NULL time (NULL when the key has no timed row). Latest times are found before
-    the shuffle, so each task sends one row for a key, however many events it has.
+    the shuffle, so each task sends one row for a key, however many events it has. Only keys that share
+    a mark with a key of NULL-time rows are sent at all.
     """
     nulls = _branch(groups, timed=False)
     first = Window.partitionBy(KEY).orderBy(*[F.col(c).asc_nulls_last() for c in order], PART)
     nulls = nulls.withColumn("_first", F.row_number().over(first) == 1)
-    latest = _branch(groups, timed=True).groupBy(KEY).agg(F.max(T).alias("_key_max"))
+    # Never NULL, so the join below adds no filter that would give each side a scan of its own.
+    mark = F.xxhash64(KEY).bitwiseAND(F.lit(MARKS - 1)).alias("_mark")
+    # Referring to the count lets Spark reuse the exchange of the NULL-time groups.
+    marks = nulls.where(F.when(F.col("_first"), F.col(N)) > 0).select(mark).distinct()
+    timed = _branch(groups, timed=True).select("*", mark).join(F.broadcast(marks), "_mark", "left_semi")
+    latest = timed.groupBy(KEY).agg(F.max(T).alias("_key_max"))
     return nulls.join(latest, KEY, "left")
 
 
@@ -222,7 +224,7 @@ def dedup_events(
     groups = _tie_groups(df, key, time, extras, split=False)
     timed = _branch(groups, timed=True)
     near = _near_predecessors(
-        timed, micros_of(timed, df, time), extras, False, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(df, time), extras, False, reach_seconds * MICROS, bucket_seconds
     )
     kept_timed = near.where(F.col(PREV).isNull()).select(
         *_unpack(key, time), *[F.col(c) for c in extras]
@@ -236,12 +238,12 @@ def dedup_events(
     return kept_timed.unionByName(kept_null).select(*df.columns)
 
 
-def micros_of(groups: DataFrame, source: DataFrame, time: str) -> Column:
-    """Epoch microseconds of the grouped time column ``_t``, typed like ``source[time]``."""
+def micros_of(source: DataFrame, time: str) -> Callable[[str], Column]:
+    """A function that gives the epoch microseconds of a column typed like ``source[time]``."""
     if isinstance(source.schema[time].dataType, TimestampNTZType):
         origin = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-        return ((F.col(T) - origin).cast("decimal(20,6)") * MICROS).cast("long")
-    return F.unix_micros(F.col(T))
+        return lambda column: ((F.col(column) - origin).cast("decimal(20,6)") * MICROS).cast("long")
+    return lambda column: F.unix_micros(F.col(column))
 
 
 def previous_event_time(
@@ -260,7 +262,7 @@ def previous_event_time(
     if extras:
         raise ValueError(f"previous_event_time takes only key and time columns, not {extras}")
     groups = _tie_groups(df, key, time, (), split=True)
-    exact = _exact_predecessors(groups, micros_of(groups, df, time), (), True, bucket_seconds)
+    exact = _exact_predecessors(groups, micros_of(df, time)(T), (), True, bucket_seconds)
     rows = _expand(exact, F.col(N)).select(
         *_unpack(key, time),
         F.when(F.col("_i") == 1, F.col(PREV)).otherwise(F.col(T)).alias(prev_name),
@@ -294,7 +296,7 @@ def near_duplicate_pairs(
     """
     timed = _timed(_tie_groups(df, key, time, (), split=True))
     near = _near_predecessors(
-        timed, micros_of(timed, df, time), (), True, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(df, time), (), True, reach_seconds * MICROS, bucket_seconds
     )
     first = near.where(F.col(PREV).isNotNull()).select(
         *_unpack(key, time), F.col(PREV).alias("prev_" + time)
@@ -318,7 +320,7 @@ def count_near_pairs(
     """One row, ``near_pairs``: how many rows ``near_duplicate_pairs`` would list."""
     timed = _timed(_tie_groups(df, key, time, (), split=False))
     near = _near_predecessors(
-        timed, micros_of(timed, df, time), (), False, reach_seconds * MICROS, bucket_seconds
+        timed, micros_of(df, time), (), False, reach_seconds * MICROS, bucket_seconds
     )
     pairs = F.col(N) - 1 + F.when(F.col(PREV).isNotNull(), 1).otherwise(0)
     return near.agg(F.coalesce(F.sum(pairs), F.lit(0)).cast("long").alias("near_pairs"))
@@ -341,7 +343,7 @@ def near_pairs_across(
     timed = _timed(_tie_groups(df, key, time, [rank, source], split=False))
     near = _near_predecessors(
         timed,
-        micros_of(timed, df, time),
+        micros_of(df, time),
         [rank, source],
         False,
         reach_seconds * MICROS,
@@ -374,7 +376,7 @@ def repeats_but_for(
     """
     timed = _timed(_tie_groups(df, key, time, [column], split=False))
     near = _near_predecessors(
-        timed, micros_of(timed, df, time), [column], False, reach_seconds * MICROS, bucket_seconds, lagged=[column]
+        timed, micros_of(df, time), [column], False, reach_seconds * MICROS, bucket_seconds, lagged=[column]
     )
     # Copies follow a row with the same value, so only the first row of each group can differ.
     changed = near.where(F.col(PREV).isNotNull() & ~F.col("_prev_" + column).eqNullSafe(F.col(column)))

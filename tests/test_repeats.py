@@ -6,6 +6,7 @@ end. Small bucket sizes push rows across bucket edges to exercise the skew-proof
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -165,3 +166,15 @@ def test_exact_duplicate_groups_group_nulls(spark):
     df = events(spark, [None, None, 1, 1, 1, 2])
     got = sorted((r["event_time"] is None, r["count"]) for r in repeats.exact_duplicate_groups(df).collect())
     assert got == [(False, 3), (True, 2)]
+
+
+def final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_only_keys_with_null_times_are_dealt_by_key(spark):
+    df = events(spark, [0, 5, None, None]).union(events(spark, [0, 5], product_id=102)).union(events(spark, [None], product_id=103))
+    deduped = repeats.dedup_events(df)
+    assert Counter((r.product_id, r.event_time is None) for r in deduped.collect()) == {(101, False): 2, (101, True): 1, (102, False): 2, (103, True): 1}
+    assert re.search(r"Join \[_mark#\d+L?\], \[_mark#\d+L?\], LeftSemi", final_plan(deduped))
