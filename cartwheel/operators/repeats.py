@@ -148,20 +148,20 @@ def _exact_predecessors(
     key's latest timed time from the per-bucket table and the others get NULL.
     """
     bucket = F.coalesce(floor_div(micros, bucket_seconds * MICROS), F.lit(NULL_BUCKET))
-    g = groups.withColumn(BUCKET, bucket)
+    # One exchange serves the window and the table of latest times below.
+    g = groups.withColumn(BUCKET, bucket).repartition(KEY, BUCKET)
     w = Window.partitionBy(KEY, BUCKET).orderBy(*_order_columns(order, split))
     g = g.withColumn(PREV, F.lag(T).over(w)).withColumn("_first_in_bucket", F.row_number().over(w) == 1)
     # Latest time per (key, bucket), then per bucket the latest time of the key's previous
     # non-empty bucket: a table with one row per (key, bucket), far smaller than the rows.
     # Referring to the count keeps this on top of the shared aggregation (Spark would
-    # otherwise drop that aggregation as redundant here and scan the input again).
-    latest = (
-        groups.withColumn(BUCKET, bucket)
-        .groupBy(KEY, BUCKET)
-        .agg(F.max(F.when(F.col(N) > 0, F.col(T))).alias("_bucket_max"))
-    )
+    # otherwise drop that aggregation as redundant here and scan the input again), and
+    # referring to the input split, too, lets Spark reuse the exchange.
+    always = (F.col(N) > 0) & (F.col(PART) >= -1)
+    latest = g.groupBy(KEY, BUCKET).agg(F.max(F.when(always, F.col(T))).alias("_bucket_max"))
     by_bucket = Window.partitionBy(KEY).orderBy(BUCKET)
     earlier = latest.select(KEY, BUCKET, F.lag("_bucket_max").over(by_bucket).alias("_earlier"))
+    earlier = earlier.where(F.col("_earlier").isNotNull())
     # One left join for all rows keeps a single pass over the windowed rows (already
     # partitioned by key and bucket); only the first row of a bucket takes `_earlier`.
     joined = g.join(earlier, [KEY, BUCKET], "left")

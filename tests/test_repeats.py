@@ -173,6 +173,12 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def test_exact_lookup_deals_the_rows_by_bucket_once(spark):
+    plan = final_plan(repeats.previous_event_time(events(spark, [0, 0.5, 70, None])))
+    dealt = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(_key#\d+, _bucket#", line)]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
+
+
 def test_only_keys_with_null_times_are_dealt_by_key(spark):
     df = events(spark, [0, 5, None, None]).union(events(spark, [0, 5], product_id=102)).union(events(spark, [None], product_id=103))
     deduped = repeats.dedup_events(df)
