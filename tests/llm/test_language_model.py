@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartwheel.llm import language_model
 from cartwheel.llm.language_model import ContextTree, grams, log_gamma, score_documents, score_texts, train_tree
 from tests.conftest import data_dir
 
@@ -76,3 +77,18 @@ def test_odd_rows(spark):
     assert rows[0].score == rows[1].score
     empty = train_tree(docs.limit(0))
     assert score_texts(docs.filter("doc_id = 1"), empty).first().score == pytest.approx(8 * math.log10(0.5))
+
+
+def test_parts_and_blocks_do_not_change_scores(spark, monkeypatch):
+    texts = ["banana bandana", "", None, "ananas und Bananen", "the cat sat on the mat", "zzz é"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    keys, bounds = grams(pa.array(texts), 5)
+    own, n = np.unique(keys, return_counts=True)
+    want = np.add.reduceat(ContextTree(own, n.astype(float), 5).log10(keys), bounds[:-1])
+    monkeypatch.setattr(language_model, "PART_GRAMS", 20)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(language_model, "MOST_WAITING", 10)
+    tree = train_tree(docs)
+    assert tree.depth == 5 and tree.parts > 3
+    got = {r.doc_id: r.score for r in score_texts(docs, tree).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(list(want))
