@@ -92,3 +92,10 @@ def test_parts_and_blocks_do_not_change_scores(spark, monkeypatch):
     assert tree.depth == 5 and tree.parts > 3
     got = {r.doc_id: r.score for r in score_texts(docs, tree).collect()}
     assert [got[i] for i in range(len(texts))] == pytest.approx(list(want))
+
+
+def test_scores_stay_finite_after_very_many_equal_bits():
+    keys, _ = grams(pa.array(["\x7f\x7f"]), 2)
+    own, n = np.unique(keys, return_counts=True)
+    tree = ContextTree(own, n * 1e9, 2)
+    assert np.isfinite(tree.log10(own & ~np.uint64(1))).all()
