@@ -27,7 +27,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, TIME
 
@@ -55,6 +55,35 @@ def gap_seconds(later: Column, earlier: Column) -> Column:
     return (later - earlier).cast("decimal(20,6)")
 
 
+UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+
+def _packed(df: DataFrame, column: str) -> Column:
+    """The column as shuffles carry it: a canonical UUID as 16 bytes instead of 36 characters.
+
+    Other text gets a first byte of 0. Text of 15 bytes would then be as long as a UUID, so it gets two of 1.
+    Values are equal exactly if they were equal before; ``_unpacked`` gives them back.
+    """
+    text = F.col(column)
+    if df.schema[column].dataType != StringType():
+        return text
+    size = F.octet_length(text)
+    marked = F.concat(F.when(size == 15, F.lit(b"\1\1")).otherwise(F.lit(b"\0")), text.cast("binary"))
+    return F.when((size == 36) & text.rlike(UUID), F.unhex(F.translate(text, "-", ""))).otherwise(marked)
+
+
+def _unpacked(df: DataFrame, column: str, packed: str) -> Column:
+    """The values of ``df[column]`` from those of ``_packed``."""
+    value = F.col(packed)
+    if df.schema[column].dataType != StringType():
+        return value.alias(column)
+    digits = F.lower(F.hex(value))
+    uuid = F.concat_ws("-", *[F.substring(digits, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    rest = lambda start: F.substring(value, start, 2**31 - 1).cast("string")
+    text = F.when(F.substring(value, 1, 1) == F.lit(b"\0"), rest(2)).otherwise(rest(3))
+    return F.when(F.octet_length(value) == 16, uuid).otherwise(text).alias(column)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
@@ -74,7 +103,7 @@ def _tie_groups(
     """
     part = F.spark_partition_id()
     split_col = part if split else F.when(F.col(time).isNull(), part).otherwise(F.lit(-1))
-    cols = [F.struct(*[F.col(c) for c in key]).alias(KEY), F.col(time).alias(T)]
+    cols = [F.struct(*[_packed(df, c).alias(c) for c in key]).alias(KEY), F.col(time).alias(T)]
     cols += [F.col(c) for c in order] + [split_col.alias(PART)]
     grouping = [KEY, T, *order, PART]
     return df.select(*cols).groupBy(*grouping).agg(F.count(F.lit(1)).alias(N))
@@ -194,9 +223,9 @@ def _expand(df: DataFrame, count: Column, start: int = 1) -> DataFrame:
     return df.where(count >= start).withColumn("_i", F.explode(F.sequence(F.lit(start), count)))
 
 
-def _unpack(key: Sequence[str], time: str, time_col: Column | None = None) -> list[Column]:
+def _unpack(df: DataFrame, key: Sequence[str], time: str, time_col: Column | None = None) -> list[Column]:
     time_col = F.col(T) if time_col is None else time_col
-    return [time_col.alias(time)] + [F.col(f"{KEY}.{c}").alias(c) for c in key]
+    return [time_col.alias(time)] + [_unpacked(df, c, f"{KEY}.{c}") for c in key]
 
 
 def _extras(df: DataFrame, key: Sequence[str], time: str) -> list[str]:
@@ -227,12 +256,12 @@ def dedup_events(
         timed, micros_of(df, time), extras, False, reach_seconds * MICROS, bucket_seconds
     )
     kept_timed = near.where(F.col(PREV).isNull()).select(
-        *_unpack(key, time), *[F.col(c) for c in extras]
+        *_unpack(df, key, time), *[F.col(c) for c in extras]
     )
     nulls = _null_time_groups(groups, extras)
     kept_count = F.col(N) - F.when(F.col("_first") & F.col("_key_max").isNotNull(), 1).otherwise(0)
     kept_null = _expand(nulls, kept_count).select(
-        *_unpack(key, time, F.lit(None).cast(df.schema[time].dataType)),
+        *_unpack(df, key, time, F.lit(None).cast(df.schema[time].dataType)),
         *[F.col(c) for c in extras],
     )
     return kept_timed.unionByName(kept_null).select(*df.columns)
@@ -264,7 +293,7 @@ def previous_event_time(
     groups = _tie_groups(df, key, time, (), split=True)
     exact = _exact_predecessors(groups, micros_of(df, time)(T), (), True, bucket_seconds)
     rows = _expand(exact, F.col(N)).select(
-        *_unpack(key, time),
+        *_unpack(df, key, time),
         F.when(F.col("_i") == 1, F.col(PREV)).otherwise(F.col(T)).alias(prev_name),
     )
     return rows.select(*df.columns, prev_name)
@@ -299,10 +328,10 @@ def near_duplicate_pairs(
         timed, micros_of(df, time), (), True, reach_seconds * MICROS, bucket_seconds
     )
     first = near.where(F.col(PREV).isNotNull()).select(
-        *_unpack(key, time), F.col(PREV).alias("prev_" + time)
+        *_unpack(df, key, time), F.col(PREV).alias("prev_" + time)
     )
     copies = _expand(near, F.col(N), start=2).select(
-        *_unpack(key, time), F.col(T).alias("prev_" + time)
+        *_unpack(df, key, time), F.col(T).alias("prev_" + time)
     )
     pairs = first.unionByName(copies)
     return pairs.withColumn(
@@ -356,7 +385,7 @@ def near_pairs_across(
         F.col(PREV).alias("prev_" + time),
         F.col(source),
         F.col("_prev_" + source).alias("prev_" + source),
-        *[F.col(f"{KEY}.{c}").alias(c) for c in key],
+        *[_unpacked(df, c, f"{KEY}.{c}") for c in key],
         gap_seconds(F.col(T), F.col(PREV)).alias("time_diff_seconds"),
     )
 
@@ -380,14 +409,16 @@ def repeats_but_for(
     )
     # Copies follow a row with the same value, so only the first row of each group can differ.
     changed = near.where(F.col(PREV).isNotNull() & ~F.col("_prev_" + column).eqNullSafe(F.col(column)))
-    return changed.select(*_unpack(key, time), column)
+    return changed.select(*_unpack(df, key, time), column)
 
 
 def exact_duplicate_groups(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Groups of rows equal in all ``columns`` (NULLs together) that occur more than once."""
     ordered = [c for c in columns if c != TIME] + ([TIME] if TIME in columns else [])
     return (
-        df.groupBy(*ordered)
+        df.select(*[_packed(df, c).alias(c) for c in ordered])
+        .groupBy(*ordered)
         .agg(F.count(F.lit(1)).alias("count"))
         .where(F.col("count") > 1)
+        .select(*[_unpacked(df, c, c) for c in ordered], "count")
     )

@@ -184,3 +184,19 @@ def test_only_keys_with_null_times_are_dealt_by_key(spark):
     deduped = repeats.dedup_events(df)
     assert Counter((r.product_id, r.event_time is None) for r in deduped.collect()) == {(101, False): 2, (101, True): 1, (102, False): 2, (103, True): 1}
     assert re.search(r"Join \[_mark#\d+L?\], \[_mark#\d+L?\], LeftSemi", final_plan(deduped))
+
+
+def test_sessions_of_any_text_come_back_unchanged(spark):
+    # made-up session ids: canonical, nearly canonical, and as long as a packed one
+    texts = [SESSION, SESSION.upper(), SESSION + "\n", SESSION[:-1] + "\n", SESSION.replace("-", ""), "", "x" * 15, "x" * 16, "\x01" * 15, "\x00" * 14, "é" * 18, None]
+    df = events(spark, [])
+    for text in texts:
+        df = df.unionByName(events(spark, [0, 0], user_session=text))
+    assert Counter(r.user_session for r in repeats.dedup_events(df).collect()) == Counter(texts)
+    assert Counter(r.user_session for r in repeats.previous_event_time(df).collect()) == Counter(texts * 2)
+    assert Counter((r.user_session, r["count"]) for r in repeats.exact_duplicate_groups(df).collect()) == Counter((t, 2) for t in texts)
+
+
+def test_sessions_are_shuffled_as_bytes(spark):
+    plan = repeats.dedup_events(events(spark, [0, 5]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan
