@@ -367,6 +367,8 @@ def with_sums(docs: DataFrame, terms: dict[str, Terms], columns: list[str]) -> D
                     )
                 )
             out.append(pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *sums], names=schema.names))
+        del lookups, answers, keys, values, term
+        pa.default_memory_pool().release_unused()  # the worker is kept for later tasks
         return pa.Table.from_batches(out)
 
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
