@@ -92,6 +92,12 @@ def key_counts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, sorted; sorting takes far less time and memory here than the hash set of ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def block_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """``block`` and ``key``: the distinct keys in the texts of each block.
 
@@ -100,7 +106,7 @@ def block_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> list[pa.RecordBatch]:
-            keys = np.unique(np.concatenate(waiting))
+            keys = _distinct(np.concatenate(waiting))
             return pa.table({"block": np.full(len(keys), block, np.int64), "key": keys.view(np.int64)}).to_batches(BATCH_ROWS)
 
         waiting, block = [], None
@@ -112,9 +118,9 @@ def block_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
                     yield from rows()
                     waiting = []
                 block = blocks[start]
-                waiting.append(np.unique(keys_of(batch.column("text").slice(start, end - start))[0]))
+                waiting.append(_distinct(keys_of(batch.column("text").slice(start, end - start))[0]))
                 if sum(map(len, waiting[1:])) > MOST_WAITING:
-                    waiting = [np.unique(np.concatenate(waiting))]
+                    waiting = [_distinct(np.concatenate(waiting))]
         if waiting:
             yield from rows()
 
