@@ -19,6 +19,9 @@ hold a large share of all rows. So:
      previous non-empty bucket from a small per-bucket table.
 
 Both ways are exact; no row is sampled or dropped to avoid skew.
+
+Most keys never have two rows close to each other. Where the input is stored, so that reading it again
+is cheap, ``split_crowded`` finds these keys from hashes first. Their rows then go through no shuffle.
 """
 
 from __future__ import annotations
@@ -58,11 +61,11 @@ def gap_seconds(later: Column, earlier: Column) -> Column:
 UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
-def _packed(df: DataFrame, column: str) -> Column:
+def packed(df: DataFrame, column: str) -> Column:
     """The column as shuffles carry it: a canonical UUID as 16 bytes instead of 36 characters.
 
     Other text gets a first byte of 0. Text of 15 bytes would then be as long as a UUID, so it gets two of 1.
-    Values are equal exactly if they were equal before; ``_unpacked`` gives them back.
+    Values are equal exactly if they were equal before; ``unpacked`` gives them back.
     """
     text = F.col(column)
     if df.schema[column].dataType != StringType():
@@ -72,8 +75,8 @@ def _packed(df: DataFrame, column: str) -> Column:
     return F.when((size == 36) & text.rlike(UUID), F.unhex(F.translate(text, "-", ""))).otherwise(marked)
 
 
-def _unpacked(df: DataFrame, column: str, packed: str) -> Column:
-    """The values of ``df[column]`` from those of ``_packed``."""
+def unpacked(df: DataFrame, column: str, packed: str) -> Column:
+    """The values of ``df[column]`` from those of ``packed``."""
     value = F.col(packed)
     if df.schema[column].dataType != StringType():
         return value.alias(column)
@@ -103,7 +106,7 @@ def _tie_groups(
     """
     part = F.spark_partition_id()
     split_col = part if split else F.when(F.col(time).isNull(), part).otherwise(F.lit(-1))
-    cols = [F.struct(*[_packed(df, c).alias(c) for c in key]).alias(KEY), F.col(time).alias(T)]
+    cols = [F.struct(*[packed(df, c).alias(c) for c in key]).alias(KEY), F.col(time).alias(T)]
     cols += [F.col(c) for c in order] + [split_col.alias(PART)]
     grouping = [KEY, T, *order, PART]
     return df.select(*cols).groupBy(*grouping).agg(F.count(F.lit(1)).alias(N))
@@ -225,7 +228,7 @@ def _expand(df: DataFrame, count: Column, start: int = 1) -> DataFrame:
 
 def _unpack(df: DataFrame, key: Sequence[str], time: str, time_col: Column | None = None) -> list[Column]:
     time_col = F.col(T) if time_col is None else time_col
-    return [time_col.alias(time)] + [_unpacked(df, c, f"{KEY}.{c}") for c in key]
+    return [time_col.alias(time)] + [unpacked(df, c, f"{KEY}.{c}") for c in key]
 
 
 def _extras(df: DataFrame, key: Sequence[str], time: str) -> list[str]:
@@ -310,6 +313,55 @@ def with_gap_seconds(
     return prev.withColumn("gap_seconds", gap_seconds(F.col(time), F.col("prev_event_time")))
 
 
+#: Keys are marked in this many words of 64 bits, few enough to broadcast at any size of the input.
+MARK_WORDS = 2**21
+
+
+def split_marked(df: DataFrame, hashes: DataFrame, key: Sequence[str] = EVENT_KEY) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts without a shuffle: keys that may be among ``hashes``, and keys that surely aren't.
+
+    ``hashes`` holds ``F.hash`` of the wanted keys in ``_hash``. Keys whose marks meet are in the first part, too.
+    """
+    word = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(MARK_WORDS - 1))
+    bits = F.bit_or(F.expr("shiftleft(1L, _hash & 63)")).alias("_bits")
+    words = hashes.groupBy(word(F.col("_hash")).alias("_word")).agg(bits)
+    own = df.withColumn("_hash", F.hash(*key)).withColumn("_word", word(F.col("_hash")))
+    marked = own.join(F.broadcast(words), "_word", "left")
+    found = F.coalesce(F.getbit("_bits", F.col("_hash").bitwiseAND(F.lit(63))) == 1, F.lit(False))
+    return marked.where(found).select(*df.columns), marked.where(~found).select(*df.columns)
+
+
+def split_crowded(
+    df: DataFrame,
+    key: Sequence[str] = EVENT_KEY,
+    time: str = TIME,
+    reach_seconds: int = 1,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: keys that may have repeats, and keys that have none. Keys are never torn apart.
+
+    Only a hash of the key and a time bucket is shuffled to tell them apart. A key is crowded if two of its
+    rows fall into one bucket, which also takes the last ``reach_seconds`` of the bucket before, or if one
+    has no time. Keys whose hashes meet count as crowded too, so the first part can be larger than needed
+    but lacks no repeat. ``df`` is read once for the marks and once for each part.
+    """
+    micros, size = micros_of(df, time)(time), bucket_seconds * MICROS
+    own = floor_div(micros, size)
+    near_end = (own + 1) * F.lit(size) - micros <= F.lit(reach_seconds * MICROS)
+    bucket = F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))).alias(BUCKET)
+    cells = df.select(F.hash(*key).alias("_hash"), bucket).groupBy("_hash", BUCKET).agg(F.count(F.lit(1)).alias(N))
+    crowded = cells.where((F.col(N) > 1) | F.col(BUCKET).isNull())
+    return split_marked(df, crowded.select("_hash"), key)
+
+
+def dedup_stored_events(
+    df: DataFrame, key: Sequence[str] = EVENT_KEY, time: str = TIME, order: Sequence[str] | None = None
+) -> DataFrame:
+    """``dedup_events`` for input that is cheap to read three times: only crowded keys are shuffled."""
+    crowded, lone = split_crowded(df, key, time)
+    return lone.unionByName(dedup_events(crowded, key, time, order=order))
+
+
 def near_duplicate_pairs(
     df: DataFrame,
     key: Sequence[str] = EVENT_KEY,
@@ -385,7 +437,7 @@ def near_pairs_across(
         F.col(PREV).alias("prev_" + time),
         F.col(source),
         F.col("_prev_" + source).alias("prev_" + source),
-        *[_unpacked(df, c, f"{KEY}.{c}") for c in key],
+        *[unpacked(df, c, f"{KEY}.{c}") for c in key],
         gap_seconds(F.col(T), F.col(PREV)).alias("time_diff_seconds"),
     )
 
@@ -416,9 +468,9 @@ def exact_duplicate_groups(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     """Groups of rows equal in all ``columns`` (NULLs together) that occur more than once."""
     ordered = [c for c in columns if c != TIME] + ([TIME] if TIME in columns else [])
     return (
-        df.select(*[_packed(df, c).alias(c) for c in ordered])
+        df.select(*[packed(df, c).alias(c) for c in ordered])
         .groupBy(*ordered)
         .agg(F.count(F.lit(1)).alias("count"))
         .where(F.col("count") > 1)
-        .select(*[_unpacked(df, c, c) for c in ordered], "count")
+        .select(*[unpacked(df, c, c) for c in ordered], "count")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import audits, items, repeats
 from cartwheel.schema import EVENT_COLUMNS, EVENT_KEY, MONTH_TABLES, TIME
-from cartwheel.sources import tables
+from cartwheel.sources import tables, workspace
 
 
 def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,8 @@ def dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of the deduplicated events: no exact groups, no pair within one second."""
-    return audits.dedup_verdict(repeats.dedup_events(tables.month_events(spark, folder)))
+    kept = repeats.dedup_stored_events(tables.month_events(spark, folder))
+    return audits.dedup_verdict(workspace.stored(kept, "deduplicated"))
 
 
 def violation_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,7 @@ def cross_month_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats removed from enriched events, carrying the item columns through."""
     enriched = items.enrich(tables.month_events(spark, folder), tables.items(spark, folder))
-    return repeats.dedup_events(enriched, EVENT_KEY, TIME)
+    return repeats.dedup_stored_events(enriched, EVENT_KEY, TIME)
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +144,7 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     Repeats inflate views and carts; this shows what each session really did. The grouping is
     an aggregation, so the crawler's single huge session is combined on the map side.
     """
-    kept = repeats.dedup_events(tables.month_events(spark, folder))
+    kept = repeats.dedup_stored_events(tables.month_events(spark, folder))
     t = F.col("event_type")
     return kept.groupBy("user_session").agg(
         F.count(F.lit(1)).alias("events"),
