@@ -305,7 +305,7 @@ def dedup_customers(
         published = spark.table(name)
         return _dedup_report(published.count(), published)
     before = spark.table(name).count()
-    deduped = repeats.dedup_events(spark.table(name).select(*EVENT_COLUMNS))
+    deduped = repeats.dedup_stored_events(spark.table(name).select(*EVENT_COLUMNS))
     versions.publish(spark, deduped, name, properties={DEDUPLICATED: "true"})
     return _dedup_report(before, spark.table(name))
 
