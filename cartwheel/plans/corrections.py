@@ -20,16 +20,24 @@ def changed_rows(before: DataFrame, after: DataFrame, columns: Sequence[str] = E
     Adds ``change`` (``added`` or ``removed``) and ``copies``, the size of the difference. Both sides
     are counted in one aggregation, so a large group of copies is one row for each task.
     """
-    signed = [table.select(*columns, F.lit(sign).cast("long").alias("_sign")) for table, sign in ((before, -1), (after, 1))]
+    signed = [
+        table.select(*[repeats.packed(table, c).alias(c) for c in columns], F.lit(sign).cast("long").alias("_sign"))
+        for table, sign in ((before, -1), (after, 1))
+    ]
     difference = signed[0].unionByName(signed[1]).groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
     change = F.when(F.col("_sign") > 0, "added").otherwise("removed")
-    return difference.select(change.alias("change"), *columns, F.abs("_sign").alias("copies"))
+    return difference.select(change.alias("change"), *[repeats.unpacked(after, c, c) for c in columns], F.abs("_sign").alias("copies"))
 
 
 def _of_keys(events: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Events whose key is (``left_semi``) or isn't (``left_anti``) among ``keys``, NULLs being equal."""
+    """Events whose key is (``left_semi``) or isn't (``left_anti``) among ``keys``, NULLs being equal.
+
+    Only events that share a mark with one of the keys take part in the join.
+    """
+    near, others = repeats.split_marked(events, keys.select(F.hash(*EVENT_KEY).alias("_hash")))
     same: list[Column] = [F.col(f"e.{c}").eqNullSafe(F.col(f"k.{c}")) for c in EVENT_KEY]
-    return events.alias("e").join(keys.alias("k"), reduce(lambda a, b: a & b, same), how)
+    joined = near.alias("e").join(keys.alias("k"), reduce(lambda a, b: a & b, same), how)
+    return joined if how == "left_semi" else joined.unionByName(others)
 
 
 def _law(expected: int):
@@ -69,7 +77,7 @@ def correct_month(
     corrected = workspace.stored(corrected.select(*EVENT_COLUMNS), "corrected")
     current = spark.table(name)
     old = spark.table(table) if catalog.exists(spark, table) else corrected.limit(0)
-    keys = workspace.stored(changed_rows(old, corrected).select(*EVENT_KEY).distinct(), "changed-keys")
+    keys = workspace.stored(changed_rows(old, corrected).select(*EVENT_KEY), "changed-keys")
     others = [spark.table(qualified(database, m)).select(*EVENT_COLUMNS) for m in months if m != month]
     raw = reduce(DataFrame.unionByName, [_of_keys(events, keys, "left_semi") for events in [*others, corrected]])
     again = workspace.stored(repeats.dedup_events(raw), "recomputed")
