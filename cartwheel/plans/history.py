@@ -18,7 +18,7 @@ from cartwheel.sources.catalog import qualified
 def start_history(spark: SparkSession, database: str | None, months: Sequence[str], target: str = "customers") -> str:
     """Publishes what repeat removal keeps from ``months``, stored by month; returns the version."""
     raw = reduce(DataFrame.unionByName, [spark.table(qualified(database, m)).select(*EVENT_COLUMNS) for m in months])
-    return month_partitions.publish(spark, repeats.dedup_events(raw), qualified(database, target))
+    return month_partitions.publish(spark, repeats.dedup_stored_events(raw), qualified(database, target))
 
 
 def add_month(
