@@ -21,12 +21,12 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def crawler_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions with more than 1,800 events within an hour, and their share of events and repeats."""
     events = tables.month_events(spark, folder)
-    return crawlers.crawler_report(events, repeats.dedup_events(events))
+    return crawlers.crawler_report(events, repeats.dedup_stored_events(events))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers in four groups by how often, how much and how recently they bought."""
-    return segments.segment_buyers(segments.buyers(repeats.dedup_events(tables.month_events(spark, folder))))
+    return segments.segment_buyers(segments.buyers(repeats.dedup_stored_events(tables.month_events(spark, folder))))
 
 
 def sales_figures(enriched: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     One aggregation finds the last step of each user with each product. At equal times a purchase or
     removal comes after a cart row, and the highest price after the others.
     """
-    events = repeats.dedup_events(tables.month_events(spark, folder))
+    events = repeats.dedup_stored_events(tables.month_events(spark, folder))
     steps = events.where(
         F.col("event_type").isin("cart", "remove_from_cart", "purchase")
         & F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
@@ -80,7 +80,7 @@ def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
 
 def returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """For each month's new buyers, how many of them bought in that month and in each later one."""
-    events = repeats.dedup_events(tables.month_events(spark, folder))
+    events = repeats.dedup_stored_events(tables.month_events(spark, folder))
     bought = events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     month = F.trunc(F.to_date("event_time"), "month")
     users = bought.groupBy("user_id").agg(F.min(month).alias("first_month"), F.collect_set(month).alias("months"))
