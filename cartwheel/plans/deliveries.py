@@ -71,7 +71,7 @@ def _remake_customers(spark: SparkSession, database: str | None, item_tables: st
     parts = [spark.table(qualified(database, n)) for n in files if re.fullmatch(item_tables, n)]
     if parts:
         versions.publish(spark, tables.unite([p.select(*ITEM_COLUMNS) for p in parts]), i)
-    kept = repeats.dedup_events(tables.unite([spark.table(t).select(*EVENT_COLUMNS) for t in events]))
+    kept = repeats.dedup_stored_events(tables.unite([spark.table(t).select(*EVENT_COLUMNS) for t in events]))
     versions.publish(
         spark, items.enrich(kept, spark.table(i)), target, backup=target + catalog.BACKUP_SUFFIX, properties={MADE_FROM: made_from}
     )

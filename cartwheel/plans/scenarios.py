@@ -83,7 +83,7 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     db = _months_db(spark, folder)
     jobs.union_months(spark, db)
     c = qualified(db, "customers")
-    catalog.publish(spark, repeats.dedup_events(spark.table(c)), c)
+    catalog.publish(spark, repeats.dedup_stored_events(spark.table(c)), c)
     leftovers = [t for t in (c + catalog.STAGE_SUFFIX, c + catalog.BACKUP_SUFFIX) if catalog.exists(spark, t)]
     if leftovers:
         raise RuntimeError(f"tables left behind: {leftovers}")
