@@ -12,10 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators import repeats
 from cartwheel.schema import EVENT_COLUMNS, TIME
 from cartwheel.sources import versions
 
 MONTH = "month"
+SESSION = "user_session"
 #: The month of events without a time.
 NO_MONTH = "none"
 
@@ -53,7 +55,9 @@ def publish(
     if changed is not None:
         rows = rows.where(F.col(MONTH).isin(list(changed)))
     # Rebalancing gives each month files of a good size, also if one month has most rows.
-    rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+    dealt = rows.withColumn(SESSION, repeats.packed(rows, SESSION)).hint("rebalance", MONTH)
+    dealt = dealt.withColumn(SESSION, repeats.unpacked(rows, SESSION, SESSION))
+    dealt.write.option("compression", versions.COMPRESSION).partitionBy(MONTH).parquet(folder)
     written = [r[MONTH] for r in spark.read.schema(rows.schema).parquet(folder).select(MONTH).distinct().collect()]
     places = {m: p for m, p in before.items() if m not in changed} | {m: f"{folder}/{MONTH}={m}" for m in written}
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources import catalog
 
+#: Versions are kept for long and written often, so they are packed tighter than Spark does by default.
+COMPRESSION = "zstd"
+
 #: Versions written since this process started; only these may be dropped.
 _written: set[str] = set()
 
@@ -65,7 +68,7 @@ def write(spark: SparkSession, df: DataFrame, name: str, properties: dict[str, s
     """Stores ``df`` as a version of ``name`` that isn't shown yet, and returns its table."""
     version, _ = new_version(spark, name)
     _written.add(version)
-    df.write.format("parquet").saveAsTable(version)
+    df.write.format("parquet").option("compression", COMPRESSION).saveAsTable(version)
     if properties:
         pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
         spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({pairs})")

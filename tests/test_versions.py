@@ -92,3 +92,10 @@ def test_a_swap_keeps_a_view_as_backup(spark):
     assert (spark.table(name).count(), spark.table(name + "_old").count()) == (2, 3)
     catalog.publish(spark, spark.table(name).where("id > 1"), name, keep_backup=True)
     assert (spark.table(name).count(), spark.table(name + "_old").count()) == (1, 2)
+
+
+def test_versions_are_packed_tightly(spark):
+    name = f"{workspace.fresh_database(spark)}.packed"
+    versions.publish(spark, spark.range(3), name)
+    files = spark.table(name).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
