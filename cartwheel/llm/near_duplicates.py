@@ -12,9 +12,10 @@ pass, a few documents of every key that is still split into groups are compared
 key's other groups. They are taken from outside the key's largest group, so each one that belongs
 there is found by its own comparison. Every pass picks others and skips pairs compared before.
 
-The passes end when one finds no link. Keys that then still have pairs that weren't compared are
-settled by an exact join: two sets that are similar enough must share one of their rarest shingles,
-so all documents of these keys are joined by those, and every pair found is compared.
+A key leaves the passes once all of it is in one group or all pairs that matter were compared. The
+passes end when one finds hardly any link. Keys that are then still left are settled by an exact join:
+two sets that are similar enough must share one of their rarest shingles, so all documents of these
+keys are joined by those, and every pair found is compared.
 
 Texts are only fetched for pairs that can be similar enough. Every set has a sketch of 1,024 bits, in
 which each shingle flips one. Two sets differ in at least as many shingles as their sketches differ in
@@ -35,11 +36,14 @@ from pyspark.sql import functions as F
 from cartwheel.llm.arrow_text import NOT_SPACE, Words, mixed, pieces, with_columns
 from cartwheel.llm.graphs import components
 from cartwheel.llm.stages import stored
+from cartwheel.operators.repeats import split_marked
 from cartwheel.sources.tables import read_table
 
 SUBKEYS = 12
 SUBKEY_MINHASHES = 3
 PIVOTS = 4
+#: Passes go on while more than one in so many of the compared pairs is a link.
+LEAST_YIELD = 20
 #: Words of 64 bits in the sketch of a set.
 SKETCH_WORDS = 16
 #: Shingles are counted in so many classes to tell rare ones from common ones.
@@ -172,20 +176,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
     def texts_of(some: DataFrame) -> DataFrame:
         at = named.join(some, "node", "left_semi")
-        return own.join(at, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).dropDuplicates(["node"]).select("node", "text")
+        # only texts that share a mark with a wanted one are shuffled
+        near, _ = split_marked(own, at.select(F.hash("id", "hash").alias("_hash")), ["doc_id", "text_hash"])
+        return near.join(at, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).dropDuplicates(["node"]).select("node", "text")
 
     members = stored(_shared_keys(nodes), "members")
     links, compared, groups = None, None, nodes.select("node", F.col("node").alias("group"))
     for turn in itertools.count():
-        pairs = _open_pairs(members, groups, turn) if turn else _first_pairs(members)
+        if turn:
+            members = stored(_split_keys(members, groups), "members")
+            pivots = stored(_pivots(members, turn), "pivots")
+        pairs = _open_pairs(members, pivots) if turn else _first_pairs(members)
         pairs = stored(_marked(pairs.join(compared, ["a", "b"], "left_anti") if turn else pairs, nodes, similarity), "pairs")
         found = stored(_similar(pairs.filter("possible").drop("possible"), texts_of, shingle_words, similarity), "links")
-        pairs = pairs.drop("possible")
-        compared, links = (compared.union(pairs), links.union(found)) if turn else (pairs, found)
-        if turn and found.isEmpty():
-            break
+        compared, links = (compared.union(pairs.drop("possible")), links.union(found)) if turn else (pairs.drop("possible"), found)
         groups = _groups(nodes, links)
-    rest = stored(_unsettled(members, groups, turn).join(nodes.select("node", "sketch"), "node"), "unsettled")
+        if turn:
+            members = _unsettled(members, pivots)
+            if found.count() * LEAST_YIELD <= pairs.count():
+                break
+    rest = stored(_split_keys(members, groups).select("node", "group").distinct().join(nodes.select("node", "sketch"), "node"), "unsettled")
     rest = rest.join(texts_of(rest), "node")
     pairs = stored(_rare_pairs(rest, shingle_words, similarity).join(compared, ["a", "b"], "left_anti"), "pairs")
     found = stored(_similar(pairs, texts_of, shingle_words, similarity), "links")
@@ -224,6 +234,16 @@ def _shared_keys(nodes: DataFrame) -> DataFrame:
     return _repeated(pairs.select("node", F.xxhash64("x", "y").alias("key")))
 
 
+def _split_keys(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``group`` for the keys whose nodes are in several groups.
+
+    Groups only grow, so a key that is whole once stays so, and later passes need not look at it.
+    """
+    own = members.select("key", "node").join(groups, "node")
+    split = own.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return own.join(split.select("key"), "key").select("key", "node", "group")
+
+
 def _first_pairs(members: DataFrame) -> DataFrame:
     """Each node with the smallest node that it shares a key with."""
     first = members.groupBy("key").agg(F.min("node").alias("a"))
@@ -240,28 +260,30 @@ def _pivots(own: DataFrame, turn: int) -> DataFrame:
     """``key``, ``pivots`` and ``outside`` for every key that is split into groups.
 
     Pivots are at most ``PIVOTS`` nodes outside the key's largest group, chosen anew for every
-    ``turn``; ``outside`` is the number of nodes there.
+    ``turn``; ``outside`` is the number of nodes there. All keys prefer the same nodes, so texts that
+    share many keys meet the same few pivots in all of them.
     """
     pivots = [f"pivot{i}" for i in range(PIVOTS)]
-    at = F.xxhash64("node", "key", F.lit(turn))
+    at = F.xxhash64("node", F.lit(turn))
     chosen = [F.min(F.when(F.pmod(at, F.lit(PIVOTS)) == i, F.struct(at.alias("at"), "node", "group"))).alias(p) for i, p in enumerate(pivots)]
     parts = own.groupBy("key", "group").agg(F.count("*").alias("n"), *chosen)
     others = _outside_largest(parts, "key").groupBy("key").agg(F.sum("n").alias("outside"), *[F.min(p).alias(p) for p in pivots])
     return others.select("key", "outside", F.array_compact(F.array(*pivots)).alias("pivots"))
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _open_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """Pairs of nodes that share a key but no group, one of them a pivot of the key."""
-    own = members.join(groups, "node")
-    pairs = own.join(_pivots(own, turn).select("key", F.explode("pivots").alias("pivot")), "key").filter("group != pivot.group")
+    pairs = members.join(pivots.select("key", F.explode("pivots").alias("pivot")), "key").filter("group != pivot.group")
     return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """``node`` and ``group`` for the keys where not every node outside the largest group was a pivot."""
-    own = members.join(groups, "node")
-    keys = _pivots(own, turn).filter(F.col("outside") > F.size("pivots"))
-    return own.join(keys.select("key"), "key", "left_semi").select("node", "group").distinct()
+def _unsettled(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``key`` and ``node`` for the keys where not every node outside the largest group was a pivot.
+
+    All nodes of the other keys have been compared as far as their groups need it.
+    """
+    keys = pivots.filter(F.col("outside") > F.size("pivots"))
+    return members.join(keys, "key", "left_semi").select("key", "node")
 
 
 def _class_counts(texts: DataFrame, size: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartwheel.llm.graphs import components
-from cartwheel.llm.near_duplicates import near_duplicates, shingle_sets, sketches, word_pair_duplicates
+from cartwheel.llm.near_duplicates import PIVOTS, _open_pairs, _pivots, near_duplicates, shingle_sets, sketches, word_pair_duplicates
 from tests.conftest import data_dir
 
 
@@ -85,6 +85,11 @@ def test_lone_links_in_a_large_group_of_similar_texts(spark, monkeypatch):
     assert found == {(i, 1495 + i) for i in range(5)}
 
 
+def test_texts_with_many_common_keys_meet_few_pivots(spark):
+    members = spark.createDataFrame([(key, node, node) for key in range(40) for node in range(60)], "key long, node long, group long")
+    assert 0 < _open_pairs(members, _pivots(members, 1)).count() <= PIVOTS * 60
+
+
 def test_sketches_never_differ_in_more_bits_than_the_sets():
     rnd = random.Random(11)
     texts = [None, "", *(" ".join(f"w{rnd.randrange(400)}" for _ in range(rnd.choice([1, 30, 300, 5000]))) for _ in range(40))]
